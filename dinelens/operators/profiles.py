@@ -92,11 +92,14 @@ _PLACE_ARRAYS = {"servedCuisines", "acceptedPayments", "parkingType", "openHours
 _USER_TIE = [c for c in USER_COLUMNS if c != "landed_at"]
 _PLACE_TIE = ["servedCuisines", "acceptedPayments", "parkingType", "openHours"]
 
-LATEST_USER_PROFILES_SQL = with_base(
+# Latest diner versions over the `users` relation (usable as a CTE body).
+LATEST_USERS_SELECT = (
     "SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY userId ORDER BY landed_at DESC, "
     + _tie_sql(_USER_TIE, _USER_ARRAYS) + ") AS rn FROM users WHERE userId IS NOT NULL) WHERE rn = 1"
 )
 
+LATEST_USER_PROFILES_SQL = with_base(LATEST_USERS_SELECT)
+
 LATEST_PLACE_PROFILES_SQL = (
     "SELECT * EXCLUDE (rn) FROM (SELECT placeId, servedCuisines, acceptedPayments, parkingType, openHours, "
     "landed_at, row_number() OVER (PARTITION BY placeId ORDER BY landed_at DESC, "
