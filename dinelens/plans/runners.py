@@ -16,6 +16,9 @@ from dinelens.operators import (
     approx, cadence, feed, hours, ingest, profiles, quality, recommend, requests, sales,
 )
 from dinelens.plans.landing import Landing
+from dinelens.session import new_work_dir
+from dinelens.sources.documents import table_path
+from dinelens.streaming import feed_jobs
 
 # Default parameters of the parameterised reports.
 PERIOD_START = "2023-03-06"
@@ -281,3 +284,41 @@ def sample_visits_by_cuisine(spark: SparkSession, root: str, seed: int = SAMPLE_
     land = Landing(spark, root)
     return approx.sample_visits_by_cuisine(land.feed_visits(), approx.place_cuisines_with_origin(land.places()),
                                            seed=seed)
+
+
+def stream_ingest_visit_feed(spark: SparkSession, root: str) -> DataFrame:
+    stream = feed_jobs.ReceiptStream(spark, table_path(root, "visit_feed"), new_work_dir(spark, "feed-ingest"))
+    stream.run()
+    return stream.current()
+
+
+def stream_sales_by_place_cuisine(spark: SparkSession, root: str) -> DataFrame:
+    stream = feed_jobs.ReceiptStream(spark, table_path(root, "visit_feed"), new_work_dir(spark, "feed-sales"))
+    stream.run()
+    return feed_jobs.running_sales_by_place_cuisine(stream.current(), Landing(spark, root).place_cuisines())
+
+
+def _daily(spark: SparkSession, root: str, name: str, report) -> DataFrame:
+    job = feed_jobs.DailyFeedReport(spark, table_path(root, "visit_feed"), new_work_dir(spark, name), report)
+    job.run(end_of_input=True)
+    return job.result()
+
+
+def stream_daily_top_places(spark: SparkSession, root: str) -> DataFrame:
+    report = feed_jobs.daily_top_places(Landing(spark, root).place_cuisines())
+    return _daily(spark, root, "feed-daily-top", report).select("visitedDate", "cuisines", "placeId", "totalSales")
+
+
+def stream_place_visits_hourly(spark: SparkSession, root: str) -> DataFrame:
+    out = _daily(spark, root, "feed-hourly", feed_jobs.place_visits_hourly)
+    return out.select("placeId", "windowStart", "visits", "diners")
+
+
+def stream_visit_gaps_by_day(spark: SparkSession, root: str) -> DataFrame:
+    out = _daily(spark, root, "feed-gaps", feed_jobs.visit_gaps_by_day)
+    return out.select("visitedDate", "userId", "avgTimeBtwnVisitsInHours")
+
+
+def stream_late_visit_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    out = feed_jobs.late_visit_quarantine(spark, table_path(root, "visit_feed"), new_work_dir(spark, "feed-late"))
+    return out.select("event_id", "receipt_no", "reason", "lateSeconds")
