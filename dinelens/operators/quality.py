@@ -11,6 +11,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dinelens.functions.parsing import decimal_number, whole_number
 from dinelens.functions.times import epoch_seconds, timestamp_utc_date
@@ -128,7 +129,7 @@ def cuisine_reach(visits: DataFrame, latest_users: DataFrame, place_cuisines: Da
     )
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def canonical_cuisine(texts: pd.Series) -> pd.Series:
     """Cuisine text trimmed, NFC-normalised and lower-cased (Spark has no NFC built-in)."""
     return texts.map(lambda t: None if t is None else unicodedata.normalize("NFC", t.strip()).lower())
