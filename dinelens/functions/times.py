@@ -24,8 +24,6 @@ ISO_OFFSET_TIME = (
     r"(?:Z|([+-])(\d{2})(?::(\d{2})(?::(\d{2}))?)?)\z"
 )
 
-# The widest offset a zone may have: 18 hours.
-MAX_OFFSET_SECONDS = 18 * 3600
 
 
 def _as_col(c: Column | str) -> Column:
@@ -35,50 +33,19 @@ def _as_col(c: Column | str) -> Column:
 def epoch_seconds(text: Column | str) -> Column:
     """UTC epoch second of an ISO-8601 time with offset, NULL when the text is not one.
 
-    The fraction of a second is dropped toward negative infinity.  Impossible
-    dates (Feb 30), second 60, hour 24 and offsets beyond 18:00 give NULL.
-    Once the whole text matches, every field sits at a fixed position, so the
-    fields are read with `substring` instead of one regex per field; this keeps
-    the generated code small enough for whole-stage codegen.
+    The whole text must match `ISO_OFFSET_TIME`; that rules out everything
+    Spark's lenient timestamp cast would otherwise accept (no offset, a space
+    for 'T', zone names, short years).  The matching text, with ':00' seconds
+    added when they are missing, is then read by the native string-to-timestamp
+    cast, which rejects impossible dates, second 60, hour 24 and offsets beyond
+    18:00.  An offset is always present, so the session time zone never
+    matters; `unix_seconds` rounds toward negative infinity.
     """
     t = F.upper(_as_col(text))
-
-    def num(s: Column) -> Column:
-        return s.try_cast("int")
-
-    matched = t.rlike(ISO_OFFSET_TIME)
-    year, month, day = num(F.substring(t, 1, 4)), num(F.substring(t, 6, 2)), num(F.substring(t, 9, 2))
-    hour, minute = num(F.substring(t, 12, 2)), num(F.substring(t, 15, 2))
-    second = F.when(F.substring(t, 17, 1) == ":", num(F.substring(t, 18, 2))).otherwise(F.lit(0))
-    # The zone is the tail after the last digit or fraction: 'Z', '+HH', '+HH:MM' or '+HH:MM:SS'.
-    zone = F.regexp_extract(t, r"(Z|[+-][0-9:]*)\z", 1)
-    zone_len = F.length(zone)
-    off_h = F.when(zone_len >= 3, num(F.substring(zone, 2, 2))).otherwise(F.lit(0))
-    off_m = F.when(zone_len >= 6, num(F.substring(zone, 5, 2))).otherwise(F.lit(0))
-    off_s = F.when(zone_len >= 9, num(F.substring(zone, 8, 2))).otherwise(F.lit(0))
-    sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    offset = off_h * 3600 + off_m * 60 + off_s
-
-    safe = F.when(matched, t)
-    month_ok = month.between(1, 12)
-    first_of_month = F.make_date(
-        F.when(matched, year), F.when(matched & month_ok, month).otherwise(F.lit(1)), F.lit(1)
-    )
-    valid = (
-        matched
-        & month_ok
-        & (day >= 1)
-        & (day <= F.dayofmonth(F.last_day(first_of_month)))
-        & (hour < 24)
-        & (minute < 60)
-        & (second < 60)
-        & (off_m < 60)
-        & (off_s < 60)
-        & (offset <= MAX_OFFSET_SECONDS)
+    with_seconds = F.when(F.substring(t, 17, 1) == ":", t).otherwise(
+        F.concat(F.substring(t, 1, 16), F.lit(":00"), F.substring(t, 17, 64))
     )
-    days = F.unix_date(first_of_month).cast("long") + day - 1
-    epoch = days * SECONDS_PER_DAY + hour * 3600 + minute * 60 + second - sign * offset
-    return F.when(safe.isNotNull() & valid, epoch).cast("long")
+    return F.when(t.rlike(ISO_OFFSET_TIME), F.unix_seconds(with_seconds.try_cast("timestamp"))).cast("long")
 
 
 def utc_date(epoch: Column | str) -> Column:
