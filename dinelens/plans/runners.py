@@ -13,14 +13,16 @@ from pyspark.sql import functions as F
 
 from dinelens.functions.times import epoch_seconds
 from dinelens.operators import (
-    approx, cadence, feed, hours, ingest, profiles, quality, recommend, requests, sales,
+    approx, cadence, feed, graph, hours, ingest, learn, profiles, quality, recommend, requests, sales,
 )
+from dinelens.plans.incremental import IncrementalDocumentIngest, landing_bounds
 from dinelens.plans.landing import Landing
 from dinelens.session import new_work_dir
 from dinelens.sources.documents import table_path
 from dinelens.streaming import feed_jobs
 
 # Default parameters of the parameterised reports.
+INGEST_BATCHES = 4
 PERIOD_START = "2023-03-06"
 PERIOD_END = "2023-03-19"
 TOP_N = 5
@@ -322,3 +324,44 @@ def stream_visit_gaps_by_day(spark: SparkSession, root: str) -> DataFrame:
 def stream_late_visit_quarantine(spark: SparkSession, root: str) -> DataFrame:
     out = feed_jobs.late_visit_quarantine(spark, table_path(root, "visit_feed"), new_work_dir(spark, "feed-late"))
     return out.select("event_id", "receipt_no", "reason", "lateSeconds")
+
+
+def incremental_document_ingest(spark: SparkSession, root: str, batches: int = INGEST_BATCHES) -> DataFrame:
+    """Ingest the diner documents in landing-time batches, then return the committed visits."""
+    docs = Landing(spark, root).diner_documents
+    job = IncrementalDocumentIngest(spark, new_work_dir(spark, "incremental-ingest"))
+    for bound in landing_bounds(docs, batches):
+        job.run(docs, upto_micros=bound)
+    while job.run(docs):
+        pass
+    return job.visits()
+
+
+def diner_place_components(spark: SparkSession, root: str) -> DataFrame:
+    return graph.diner_place_components(Landing(spark, root).visits())
+
+
+def co_visit_place_rank(spark: SparkSession, root: str) -> DataFrame:
+    return graph.co_visit_place_rank(Landing(spark, root).visits())
+
+
+def rating_prediction_model(spark: SparkSession, root: str) -> DataFrame:
+    land = Landing(spark, root)
+    return learn.rating_prediction_model(land.visits(), land.latest_users(), land.place_cuisines(),
+                                         land.feed_visits())
+
+
+def collaborative_place_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    land = Landing(spark, root)
+    return learn.collaborative_place_recommendations(land.visits(), land.place_cuisines())
+
+
+def diner_taste_clusters(spark: SparkSession, root: str) -> DataFrame:
+    land = Landing(spark, root)
+    return learn.diner_taste_clusters(land.visits(), land.latest_users())
+
+
+def sales_forecast_by_place(spark: SparkSession, root: str) -> DataFrame:
+    land = Landing(spark, root)
+    both = land.visits().unionByName(feed.as_visits(land.feed_visits()))
+    return learn.sales_forecast_by_place(both)
