@@ -109,7 +109,8 @@ def daily_top_places_job(spark: SparkSession, visits_path: str, places_path: str
     tables.write_table(report, out_path, partition_by=("visitedDate",), dynamic=True)
 
 
-_REC_ORDER = [F.col("cuisines"), F.col("restRating").desc_nulls_last(), F.col("placeId")]
+def _rec_order() -> list:
+    return [F.col("cuisines"), F.col("restRating").desc_nulls_last(), F.col("placeId")]
 
 
 def _model(spark, visits_path, users_path, places_path):
@@ -124,7 +125,7 @@ def recommend_job(spark: SparkSession, visits_path: str, users_path: str, places
     _require(user_id=user_id)
     visits, latest, pc = _model(spark, visits_path, users_path, places_path)
     report = recommend.recommend_places(visits, latest, pc, user_id, n)
-    tables.write_partition_folder(report, out_path, "userId", user_id, _REC_ORDER)
+    tables.write_partition_folder(report, out_path, "userId", user_id, _rec_order())
 
 
 def recommend_unvisited_job(spark: SparkSession, visits_path: str, users_path: str, places_path: str,
@@ -143,7 +144,7 @@ def recommend_unvisited_job(spark: SparkSession, visits_path: str, users_path: s
         report = recommend.reuse_or_recompute(visits, latest, pc, stored, user_id)
     else:
         report = recommend.recommend_unvisited_places(visits, latest, pc, user_id, n)
-    tables.write_partition_folder(report, out_path, "userId", user_id, _REC_ORDER)
+    tables.write_partition_folder(report, out_path, "userId", user_id, _rec_order())
 
 
 def recommend_all_users_job(spark: SparkSession, visits_path: str, users_path: str, places_path: str,
@@ -155,7 +156,7 @@ def recommend_all_users_job(spark: SparkSession, visits_path: str, users_path: s
     """
     visits, latest, pc = _model(spark, visits_path, users_path, places_path)
     report = recommend.recommend_all_users(visits, latest, pc, n, unvisited)
-    tables.write_partitioned_sorted(report, out_path, "userId", _REC_ORDER)
+    tables.write_partitioned_sorted(report, out_path, "userId", _rec_order())
 
 
 # --- request log ----------------------------------------------------------------
@@ -194,10 +195,10 @@ def serve_report_requests_job(spark: SparkSession, requests_path: str, visits_pa
                                         [F.col("userId")])
     if "placeRecommended" in kinds:
         tables.write_partitioned_sorted(requests.recommend_for_requests(reqs, visits, latest, pc),
-                                        f"{out}/{REPORT_FOLDERS['placeRecommended']}", "request_id", _REC_ORDER)
+                                        f"{out}/{REPORT_FOLDERS['placeRecommended']}", "request_id", _rec_order())
     if "placeNotVisited" in kinds:
         tables.write_partitioned_sorted(requests.recommend_for_requests(reqs, visits, latest, pc, unvisited=True),
-                                        f"{out}/{REPORT_FOLDERS['placeNotVisited']}", "request_id", _REC_ORDER)
+                                        f"{out}/{REPORT_FOLDERS['placeNotVisited']}", "request_id", _rec_order())
     return checked
 
 
