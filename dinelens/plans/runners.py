@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dinelens.functions.times import epoch_seconds
 from dinelens.operators import (
-    approx, cadence, feed, graph, hours, ingest, learn, profiles, quality, recommend, requests, sales,
+    affinity, approx, cadence, feed, graph, hours, ingest, learn, profiles, quality, recommend, requests, sales,
 )
 from dinelens.plans.incremental import IncrementalDocumentIngest, landing_bounds
 from dinelens.plans.landing import Landing
@@ -365,3 +365,11 @@ def sales_forecast_by_place(spark: SparkSession, root: str) -> DataFrame:
     land = Landing(spark, root)
     both = land.visits().unionByName(feed.as_visits(land.feed_visits()))
     return learn.sales_forecast_by_place(both)
+
+
+def place_co_visit_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return affinity.place_co_visit_pairs(Landing(spark, root).visits())
+
+
+def similar_diners_top10(spark: SparkSession, root: str) -> DataFrame:
+    return affinity.similar_diners(Landing(spark, root).visits())
