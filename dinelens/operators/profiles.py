@@ -69,6 +69,12 @@ def user_profile_history(users: DataFrame) -> DataFrame:
     return hist.withColumn("is_current", F.col("valid_to").isNull())
 
 
+def place_versions(places: DataFrame) -> DataFrame:
+    """Every version of each restaurant document (all columns) with [valid_from, valid_to)."""
+    tie = ["servedCuisines", "acceptedPayments", "parkingType", "openHours"]
+    return _history(places, "placeId", tie, PLACE_COLUMNS)
+
+
 def place_document_history(places: DataFrame) -> DataFrame:
     """Every version of each restaurant's cuisines with [valid_from, valid_to)."""
     tie = ["servedCuisines", "acceptedPayments", "parkingType", "openHours"]

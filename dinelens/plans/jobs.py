@@ -276,3 +276,38 @@ def merge_latest_places_job(spark: SparkSession, place_batch: DataFrame, places_
     both = incoming if existing is None else existing.unionByName(incoming)
     table.write(profiles.latest_place_profiles(both))
     return table.read(tables.PLACES_SCHEMA)
+
+
+def _history_input(existing: DataFrame | None, incoming: DataFrame) -> DataFrame:
+    if existing is None:
+        return incoming
+    return existing.drop("valid_from", "valid_to", "is_current").unionByName(incoming, allowMissingColumns=True)
+
+
+def merge_user_history_job(spark: SparkSession, diner_batch: DataFrame, history_path: str) -> DataFrame:
+    """Append a landing batch to the diner profile history and close superseded versions.
+
+    Versions are keyed by (userId, landed_at); recomputing validity over the
+    stored versions plus the batch makes a replayed batch a no-op.
+    """
+    from pyspark.sql import types as T
+    schema = T.StructType(tables.USERS_SCHEMA.fields + [
+        T.StructField("valid_from", T.TimestampType()), T.StructField("valid_to", T.TimestampType()),
+        T.StructField("is_current", T.BooleanType())])
+    table = VersionedTable(spark, history_path)
+    both = _history_input(table.read(schema), ingest.users(diner_batch))
+    table.write(profiles.user_profile_history(both))
+    return table.read(schema)
+
+
+def merge_place_history_job(spark: SparkSession, place_batch: DataFrame, history_path: str) -> DataFrame:
+    """Append a landing batch to the restaurant document history and close superseded versions."""
+    from pyspark.sql import types as T
+    stored_schema = T.StructType(tables.PLACES_SCHEMA.fields + [
+        T.StructField("valid_from", T.TimestampType()), T.StructField("valid_to", T.TimestampType())])
+    table = VersionedTable(spark, history_path)
+    existing = table.read(stored_schema)
+    both = _history_input(existing, ingest.places(place_batch))
+    versions = profiles.place_versions(both)
+    table.write(versions)
+    return profiles.place_document_history(table.read(stored_schema).select(*ingest.PLACE_COLUMNS))

@@ -103,3 +103,25 @@ def test_request_log_job_validates_first(spark, curated, small, scratch):
                                              f"{curated}/users", f"{curated}/places", out)
     assert checked.where("valid").count() > 0
     assert os.path.isdir(f"{out}/users/placeRecommended")
+
+
+def test_profile_merges_are_order_free_and_replay_safe(spark, small, scratch):
+    from pyspark.sql import functions as F
+    from dinelens.operators import profiles
+    land = Landing(spark, small)
+    docs = land.diner_documents
+    bound = docs.select(F.unix_micros("landed_at").cast("double").alias("m")).approxQuantile("m", [0.5], 0.001)[0]
+    first = docs.where(F.unix_micros("landed_at") <= F.lit(int(bound)))
+    second = docs.where(F.unix_micros("landed_at") > F.lit(int(bound)))
+    latest_path, history_path = f"{scratch}/users", f"{scratch}/history"
+    jobs.merge_latest_profiles_job(spark, first, latest_path)
+    jobs.merge_latest_profiles_job(spark, second, latest_path)
+    merged = jobs.merge_latest_profiles_job(spark, second, latest_path)
+    def rows(df):
+        return sorted(map(tuple, df.collect()), key=str)
+
+    assert rows(merged) == rows(land.latest_users())
+    jobs.merge_user_history_job(spark, first, history_path)
+    jobs.merge_user_history_job(spark, second, history_path)
+    history = jobs.merge_user_history_job(spark, second, history_path)
+    assert rows(history) == rows(profiles.user_profile_history(land.users()))
