@@ -20,19 +20,22 @@ def shared_dir(spark: SparkSession) -> str:
 
     Uses `spark.checkpoint.dir` (or the context's checkpoint folder) when set.
     A local-mode session without one gets a new private folder, which is then
-    registered so later calls agree.  A cluster session without one is an error:
+    registered as the context's checkpoint folder so later calls agree.  A cluster session without one is an error:
     a machine-local folder would be lost with its executor.
     """
     conf = spark.conf.get(CHECKPOINT_CONF, None)
+    context_dir = spark.sparkContext.getCheckpointDir()
+    if conf and not context_dir:
+        # Reliable RDD checkpoints go to the context's folder; point it at the shared one.
+        spark.sparkContext.setCheckpointDir(conf)
     if not conf:
-        conf = spark.sparkContext.getCheckpointDir()
+        conf = context_dir
     if conf:
         return conf.rstrip("/")
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running this job")
     path = tempfile.mkdtemp(prefix="dinelens-")
-    spark.conf.set(CHECKPOINT_CONF, path)
     spark.sparkContext.setCheckpointDir(path)
     return spark.sparkContext.getCheckpointDir() or path
 
