@@ -83,7 +83,7 @@ def sales_by_place_cuisine(spark: SparkSession, root: str) -> DataFrame:
 
 def rank_sales_in_cuisine(spark: SparkSession, root: str) -> DataFrame:
     land = Landing(spark, root)
-    ranked = sales.rank_in_cuisine(sales.sales_by_place_cuisine(land.visits(), land.place_cuisines()))
+    ranked = sales.number_in_cuisine(sales.sales_by_place_cuisine(land.visits(), land.place_cuisines()))
     return ranked.select("placeId", "cuisines", "totalSales", F.col("RowNo").cast("int"))
 
 

@@ -24,3 +24,18 @@ def test_hot_key_across_partitions(spark):
                       for r in frame.collect())
 
     assert gaps(got) == gaps(expected)
+
+
+def test_numbering_across_partitions(spark):
+    from dinelens.operators.sequences import row_number_over_sorted
+    rng = random.Random(5)
+    # Made-up rows: one big group, small groups, a NULL group, tied values.
+    rows = [("big", float(rng.randint(0, 50)), f"p{i:04d}") for i in range(500)]
+    rows += [(f"g{i}", float(rng.randint(0, 3)), f"q{i}{j}") for i in range(20) for j in range(4)]
+    rows += [(None, 1.0, "n1"), (None, None, "n2")]
+    df = spark.createDataFrame(rows, "c string, s double, p string")
+    order = [F.col("s").desc_nulls_last(), F.col("p").asc()]
+    got = row_number_over_sorted(df, ["c"], order, "rn", partitions=16)
+    expected = df.withColumn("rn", F.row_number().over(Window.partitionBy("c").orderBy(*order)))
+    assert sorted(((r["c"], r["p"], r["rn"]) for r in got.collect()), key=str) == \
+        sorted(((r["c"], r["p"], r["rn"]) for r in expected.collect()), key=str)
