@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,12 +14,13 @@ ROWS_AT_ONCE = 256
 
 
 def add_text_columns(docs: DataFrame, text: str, fields: T.StructType,
-                     prepare: Callable[[], Callable[[list[str | None]], list[pa.Array]]]) -> DataFrame:
+                     prepare: Callable[[], Callable[[list[str | None]], list[pa.Array]]],
+                     rows_at_once: int = ROWS_AT_ONCE) -> DataFrame:
     """`docs` plus the columns `fields`, computed from whole texts.
 
     `prepare` runs once per task and returns a function from a list of texts to
     one Arrow array per field.  A column of `docs` with the name of a new one is
-    replaced.  Rows pass in slices of ROWS_AT_ONCE, so memory follows the texts
+    replaced.  Rows pass in slices of `rows_at_once`, so memory follows the texts
     of one slice.
     """
     new = {f.name.lower() for f in fields}
@@ -31,8 +33,8 @@ def add_text_columns(docs: DataFrame, text: str, fields: T.StructType,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = prepare()
         for batch in batches:
-            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
-                part = batch.slice(start, ROWS_AT_ONCE)
+            for start in range(0, batch.num_rows, rows_at_once):
+                part = batch.slice(start, rows_at_once)
                 arrays = compute(part.column(at).to_pylist())
                 yield pa.RecordBatch.from_arrays([*part.columns[:at], *arrays], names=names)
 
@@ -52,3 +54,10 @@ def ascii_lower_words(text: str | None) -> list[bytes]:
     space, tab, line feed, vertical tab, form feed and carriage return.
     """
     return text.encode().lower().split() if text else []
+
+
+def int_lists(parts: list[bytes], dtype: str = "<i4") -> pa.Array:
+    """An Arrow list column from each row's integers as bytes."""
+    values = np.frombuffer(b"".join(parts), dtype)
+    ends = np.cumsum([0, *map(len, parts)]) // np.dtype(dtype).itemsize
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))

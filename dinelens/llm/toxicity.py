@@ -131,7 +131,7 @@ class ExampleIndex:
 
 
 def learn_examples(docs: DataFrame, labels: DataFrame, per_class: int = 2500, max_terms: int = 4000,
-                   min_chi2: float = 25.0) -> ExampleIndex | None:
+                   min_chi2: float = 12.0) -> ExampleIndex | None:
     """An index of at most `per_class` labelled examples of each class, over at most `max_terms` terms.
 
     `docs` has doc_id and text; `labels` has doc_id and toxic (0 or 1).  Examples
@@ -162,7 +162,7 @@ def learn_examples(docs: DataFrame, labels: DataFrame, per_class: int = 2500, ma
                     pa.array([list(c.values()) for c in counted], pa.list_(pa.int32()))]
         return compute
 
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]).dropDuplicates(["text"])
     examples = add_text_columns(texts, "text", terms_of, prepare).select(
         "doc_id", "toxic", F.arrays_zip("terms", "times").alias("pairs")).checkpoint()
     sizes = {r[0]: r[1] for r in examples.groupBy("toxic").count().collect()}
