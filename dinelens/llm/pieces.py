@@ -29,7 +29,7 @@ from dinelens.llm.common import add_text_columns, int_lists
 SPACE = "▁"
 BASE = np.uint64(0x9E3779B97F4A7C15)
 PROBE_BITS = 20
-CACHED_WORDS = 300_000
+CACHED_WORDS = 600_000
 ROWS_AT_ONCE = 1024
 NEVER = np.iinfo(np.int32).max
 
@@ -80,7 +80,9 @@ class PieceModel:
             at = np.flatnonzero(self.lengths == n)
             keys[at] = _hashes([self.pieces[i] for i in at])[:, -1]
         self.order = np.argsort(keys)
-        self.keys = keys[self.order]
+        self.keys = np.append(keys[self.order], ~np.uint64(0))
+        self.order = np.append(self.order, -1).astype(np.int32)
+        self.known: dict[str, bytes] = {}  # segmented words, kept from task to task
         self.own_keys = keys
         self.seen = np.zeros(1 << PROBE_BITS, bool)
         self.seen[self._slot(keys)] = True
@@ -98,9 +100,9 @@ class PieceModel:
         """The piece of each hash, or -1."""
         out = np.full(len(keys), -1, np.int32)
         maybe = np.flatnonzero(self.seen[self._slot(keys)])
-        at = np.searchsorted(self.keys, keys[maybe]).clip(max=len(self.keys) - 1)
-        hit = self.keys[at] == keys[maybe]
-        out[maybe[hit]] = self.order[at[hit]]
+        wanted = keys[maybe]
+        at = np.searchsorted(self.keys, wanted)
+        out[maybe] = np.where(self.keys[at] == wanted, self.order[at], -1)
         return out
 
     def _learn_splits(self) -> None:
@@ -129,6 +131,23 @@ class PieceModel:
             elif len(parts) > 1:
                 self.reachable[i] = False
 
+    @cached_property
+    def _tested(self) -> tuple[np.ndarray, np.ndarray]:
+        return np.full(1 << PROBE_BITS, -1, np.int64), np.zeros(1 << PROBE_BITS, bool)
+
+    def fits(self, before: np.ndarray, piece: np.ndarray) -> np.ndarray:
+        """`stays` with its latest answers kept, since few pairs make up most of a text."""
+        pairs, answers = self._tested
+        pair = (before.astype(np.int64) + 1) * len(self.pieces) + piece
+        slot = self._slot(pair.view(np.uint64)).astype(np.int64)
+        out = answers[slot]
+        new = np.flatnonzero(pairs[slot] != pair)
+        if len(new):
+            out[new] = self.reachable[piece[new]] & self.stays(before[new], piece[new])
+            pairs[slot[new]] = pair[new]
+            answers[slot[new]] = out[new]
+        return out
+
     def stays(self, before: np.ndarray, piece: np.ndarray) -> np.ndarray:
         """Whether merging leaves `piece` apart from the piece `before` it (-1: none or an unknown character).
 
@@ -173,12 +192,14 @@ class PieceModel:
                 hit = np.flatnonzero(found >= 0)
                 rows, piece = open_rows[hit], found[hit]
                 if self.merges:
-                    fits = self.reachable[piece] & self.stays(last[i - size, rows], piece)
-                    rows, piece = rows[fits], piece[fits]
-                    if len(rows):
-                        left = np.ones(len(open_rows), bool)
-                        left[hit[fits]] = False
-                        open_rows = open_rows[left]
+                    # One piece always fits, so a last character needs no test.
+                    if size > 1:
+                        fits = np.flatnonzero(self.fits(last[i - size, rows], piece))
+                        rows, piece, hit = rows[fits], piece[fits], hit[fits]
+                        if len(rows):
+                            left = np.ones(len(open_rows), bool)
+                            left[hit] = False
+                            open_rows = open_rows[left]
                 else:
                     total = best[i - size, rows] + self.scores[piece]
                     better = total > best[i, rows]
@@ -228,13 +249,14 @@ class PieceModel:
                 ids.append(found)
         return np.array(ids, "<i4").tobytes()
 
-    def encode(self, texts: list[str | None], cache: dict[str, bytes]) -> list[bytes]:
+    def encode(self, texts: list[str | None]) -> list[bytes]:
         """Piece ids of whole texts as int32 bytes; NULL and empty texts have none."""
+        cache = self.known
         split = [self.cut.findall(SPACE * self.dummy_prefix + t.replace(" ", SPACE)) if t else [] for t in texts]
-        fresh = {w for words in split for w in words if w not in cache}
+        fresh = set().union(*split).difference(cache)
         if len(cache) + len(fresh) > CACHED_WORDS:
             cache.clear()
-            fresh = {w for words in split for w in words}
+            fresh = set().union(*split)
         by_length: dict[int, list[str]] = {}
         for w in fresh:
             by_length.setdefault(len(w), []).append(w)
@@ -243,7 +265,7 @@ class PieceModel:
             most = max(1, 2_000_000 // len(words[0]))
             for i in range(0, len(words), most):
                 cache.update(zip(words[i:i + most], self.segment(words[i:i + most])))
-        return [b"".join([cache[w] for w in words]) for words in split]
+        return [b"".join(map(cache.__getitem__, words)) for words in split]
 
     @cached_property
     def as_bytes(self) -> dict[int, bytes]:
@@ -261,8 +283,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel, text: str = "text", name:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def prepare():
-        cache: dict[str, bytes] = {}
-        return lambda texts: [int_lists(shared.value.encode(texts, cache))]
+        return lambda texts: [int_lists(shared.value.encode(texts))]
 
     return add_text_columns(docs, text, T.StructType([T.StructField(name, T.ArrayType(T.IntegerType()))]),
                             prepare, ROWS_AT_ONCE)

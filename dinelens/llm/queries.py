@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dinelens.llm import language_id, simhash, toxicity
+from dinelens.llm import language_id, mixing, pieces, quality_rules, simhash, token_files, toxicity
 from dinelens.llm.common import fold
+from dinelens.session import new_work_dir
 
 TOXIC_FROM = 0.7
 
@@ -38,3 +41,40 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its SimHash fingerprint and the smallest doc_id of its near-duplicate group."""
     groups = simhash.near_duplicate_groups(read_table(spark, root, "documents"), radius=2, shingle=3)
     return groups.select("doc_id", F.lpad(F.lower(F.hex("simhash")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Text measures of every document and whether it passes the length, repetition and quality rules."""
+    measured = quality_rules.measure_texts(read_table(spark, root, "documents").select("doc_id", "text"))
+    rules = quality_rules.default_rules()
+    base_failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    judged = quality_rules.apply_rules(measured, rules, quality_rules.order_rules(measured, rules))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         base_failed.alias("base_failed"),
+                         (~base_failed & F.col("rejected_by").isNull()).alias("kept"))
+
+
+def source_mixture(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its probability and draw under tempered source, language and topic shares."""
+    docs = mixing.count_tokens(mixing.add_topic(read_table(spark, root, "documents")))
+    return mixing.draw_mixture(docs.select("doc_id", "source", "lang", "topic", "n_tokens"))
+
+
+def tokenizer_file(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def piece_ids(spark: SparkSession, root: str) -> DataFrame:
+    """The SentencePiece ids of every document, and whether decoding gives the text back."""
+    model = pieces.PieceModel.load(tokenizer_file("piece_bpe_32k.model"))
+    encoded = pieces.encode_pieces(read_table(spark, root, "documents").select("doc_id", "text"), model)
+    return pieces.decode_pieces(encoded, model).select(
+        "doc_id", "pieces", F.size("pieces").alias("n_pieces"),
+        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
+
+
+def token_positions(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the corpus as binary token files and reads each document's position and checksum back."""
+    folder = new_work_dir(spark, "token-files")
+    token_files.write_token_files(read_table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json"), folder)
+    return token_files.read_token_files(spark, folder)
