@@ -62,7 +62,8 @@ def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], text: st
                        min_score: float = 0.5) -> DataFrame:
     """`docs` plus lang_pred, score (0 to 1) and narrow (true: the choice is too close to trust).
 
-    Texts that are NULL or hold no letter get `und`, score 0 and narrow.  The
+    Texts that are NULL or hold no letter get `und`, score 0 and narrow.  Without
+    any dictionary all texts get `und`, and those with letters aren't narrow.  The
     score is the winner's share of the odds; it is at most 0.5 when two languages
     compress a text equally well, and such ties go to the one learned first,
     which learn_dictionaries makes the most frequent.
@@ -78,8 +79,10 @@ def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], text: st
             compressors.append(zstandard.ZstdCompressor(compression_params=params, dict_data=sample))
 
         def classify(value: str | None) -> tuple[str, float, bool]:
-            if not value or not names or not any(map(str.isalpha, value)):
+            if not value or not any(map(str.isalpha, value)):
                 return UNDETERMINED, 0.0, True
+            if not names:
+                return UNDETERMINED, 0.0, False
             pieces = _pieces(value.lower().encode())
             sizes = np.array([sum(len(c.compress(p)) for p in pieces) for c in compressors], dtype=float)
             best = int(sizes.argmin())

@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dinelens.llm import language_id, mixing, pieces, quality_rules, simhash, token_files, toxicity
+from dinelens.llm import (
+    ann, language_id, lm_scoring, mixing, pieces, quality_rules, sharding, simhash, token_files, toxicity,
+)
 from dinelens.llm.common import fold
 from dinelens.session import new_work_dir
 
@@ -78,3 +80,22 @@ def token_positions(spark: SparkSession, root: str) -> DataFrame:
     folder = new_work_dir(spark, "token-files")
     token_files.write_token_files(read_table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json"), folder)
     return token_files.read_token_files(spark, folder)
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's place in eight shards of near equal bytes, with equal texts kept together."""
+    return sharding.assign_shards(read_table(spark, root, "documents")).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest embeddings found for every twentieth vec_id, by inner product."""
+    return ann.nearest_neighbours(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's log10 probability under a language model learned from nine of ten folds."""
+    held_out = fold("doc_id", 10) == 0
+    scored = lm_scoring.score_texts(read_table(spark, root, "documents").select("doc_id", "text"), ~held_out)
+    return scored.withColumn("held_out", held_out)
