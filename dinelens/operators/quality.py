@@ -115,7 +115,8 @@ def favorite_cuisine_share(visits: DataFrame, latest_users: DataFrame, place_cui
 
 def cuisine_reach(visits: DataFrame, latest_users: DataFrame, place_cuisines: DataFrame) -> DataFrame:
     """Per served cuisine: distinct diners who ate there and diners naming it first favourite."""
-    cuisines = place_cuisines.select("cuisines").distinct()
+    cuisines = place_cuisines.select("cuisines", F.lit(True).alias("served"), F.lit(0).alias("diners"),
+                                     F.lit(0).alias("fans")).distinct()
     pairs = visits.where(F.col("userId").isNotNull() & F.col("placeId").isNotNull()).select(
         "placeId", "userId").distinct()
     served = place_cuisines.where(F.col("placeId").isNotNull()).select("placeId", "cuisines").distinct()
@@ -123,10 +124,12 @@ def cuisine_reach(visits: DataFrame, latest_users: DataFrame, place_cuisines: Da
         F.countDistinct("userId").alias("diners"))
     fans = latest_users.select(F.try_element_at("favoriteCuisines", F.lit(1)).alias("cuisines")).where(
         F.col("cuisines").isNotNull()).groupBy("cuisines").agg(F.count(F.lit(1)).alias("fans"))
-    return cuisines.join(diners, "cuisines", "left").join(fans, "cuisines", "left").select(
-        "cuisines", F.coalesce("diners", F.lit(0)).cast("long").alias("diners"),
-        F.coalesce("fans", F.lit(0)).cast("long").alias("fans"),
-    )
+    # A union instead of joins, so that a NULL cuisine keeps its counts.
+    counts = cuisines.unionByName(diners, allowMissingColumns=True).unionByName(fans, allowMissingColumns=True)
+    return counts.groupBy("cuisines").agg(
+        F.max("served").alias("served"), F.coalesce(F.sum("diners"), F.lit(0)).cast("long").alias("diners"),
+        F.coalesce(F.sum("fans"), F.lit(0)).cast("long").alias("fans"),
+    ).where("served").drop("served")
 
 
 @F.pandas_udf(T.StringType())

@@ -4,12 +4,11 @@ Each run takes the documents that landed after the last committed bound,
 appends their visits to the visits table and merges their profiles into the
 users table.  Progress is a commit record written last:
 
-* visits are written under `visitedDate=<d>/batch=<n>` with dynamic partition
-  overwrite, so a rerun of an uncommitted batch replaces whatever a stopped run
-  left behind;
-* readers only see batches with a commit record, so a stopped run is invisible;
-* the users merge keeps the latest landed version per id, so merging a batch
-  twice changes nothing.
+* visits and users are written under `batch=<n>`, and a rerun of an uncommitted
+  batch replaces that whole folder, so nothing of a stopped run is left behind;
+* the users of a batch are those of the last committed batch merged with the new
+  documents, the latest landed version per id winning;
+* readers only see batches with a commit record, so a stopped run is invisible.
 """
 
 from __future__ import annotations
@@ -20,7 +19,7 @@ from pyspark.sql import types as T
 
 from dinelens.operators import ingest
 from dinelens.operators.ingest import VISIT_COLUMNS
-from dinelens.plans.jobs import VersionedTable, merge_latest_profiles_job
+from dinelens.operators.profiles import latest_user_profiles
 from dinelens.sources import tables
 
 PROGRESS_SCHEMA = T.StructType([T.StructField("batch", T.LongType()), T.StructField("upto_micros", T.LongType())])
@@ -51,9 +50,10 @@ class IncrementalDocumentIngest:
 
     def write_batch(self, batch: int, docs: DataFrame) -> None:
         """Stage one batch: its visits and the merged users (not yet visible to readers)."""
-        visits = ingest.visits(docs).withColumn("batch", F.lit(batch).cast("long"))
-        tables.write_table(visits, self.visits_path, partition_by=("visitedDate", "batch"), dynamic=True)
-        merge_latest_profiles_job(self.spark, docs, self.users_path)
+        tables.write_table(ingest.visits(docs), f"{self.visits_path}/batch={batch}", partition_by=("visitedDate",))
+        known, incoming = self.users(), ingest.users(docs)
+        merged = incoming if known is None else known.unionByName(incoming)
+        tables.write_table(latest_user_profiles(merged), f"{self.users_path}/batch={batch}")
 
     def commit(self, batch: int, upto_micros: int) -> None:
         record = self.spark.createDataFrame([(batch, upto_micros)], PROGRESS_SCHEMA)
@@ -82,7 +82,10 @@ class IncrementalDocumentIngest:
         return stored.where(F.col("batch") <= F.lit(last_batch)).select(*VISIT_COLUMNS)
 
     def users(self) -> DataFrame | None:
-        return VersionedTable(self.spark, self.users_path).read(tables.USERS_SCHEMA)
+        """The latest profiles as of the last committed batch; None before the first."""
+        last_batch, _ = self.last_committed()
+        return None if last_batch == 0 else tables.read_parquet(
+            self.spark, f"{self.users_path}/batch={last_batch}", tables.USERS_SCHEMA)
 
 
 def landing_bounds(diner_documents: DataFrame, batches: int) -> list[int]:

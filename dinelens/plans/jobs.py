@@ -34,22 +34,24 @@ def _date_param(name: str, value) -> _dt.date:
 # --- ingest -----------------------------------------------------------------
 
 def ingest_user_documents_job(spark: SparkSession, documents_path: str, visits_path: str, users_path: str,
-                              fmt: str = "json") -> None:
+                              fmt: str = "json", partition_by: tuple[str, ...] = ("visitedDate",)) -> None:
     """Split diner documents into the visits fact (by visitedDate) and the users dimension.
 
     Each output is one scan of the documents: the visits scan reads the nested
     history, the users scan only profile columns (for Parquet input).
     """
+    documents.require_fields(spark, documents_path, documents.DINER_DOCUMENT_SCHEMA, fmt)
     raw = documents.read_documents(spark, documents_path, documents.DINER_DOCUMENT_SCHEMA, fmt)
-    tables.write_table(ingest.visits(raw), visits_path, partition_by=("visitedDate",))
+    tables.write_table(ingest.visits(raw), visits_path, partition_by=partition_by)
     tables.write_table(ingest.users(raw), users_path)
 
 
 def ingest_place_documents_job(spark: SparkSession, documents_path: str, places_path: str,
-                               fmt: str = "json") -> None:
+                               fmt: str = "json", partition_by: tuple[str, ...] = ()) -> None:
     """Load restaurant documents into the places dimension, replacing the earlier table."""
+    documents.require_fields(spark, documents_path, documents.PLACE_DOCUMENT_SCHEMA, fmt)
     raw = documents.read_documents(spark, documents_path, documents.PLACE_DOCUMENT_SCHEMA, fmt)
-    tables.write_table(ingest.places(raw), places_path)
+    tables.write_table(ingest.places(raw), places_path, partition_by=partition_by)
 
 
 def reject_unkeyed_documents_job(spark: SparkSession, diner_path: str, place_path: str, quarantine_path: str,
@@ -185,9 +187,10 @@ def serve_report_requests_job(spark: SparkSession, requests_path: str, visits_pa
         return checked
     visits, latest, pc = _model(spark, visits_path, users_path, places_path)
     out = out_root.rstrip("/")
-    if kinds & {"top3PlaceByCuisine", "topNPlaceByCuisine"}:
-        tables.write_partitioned_sorted(requests.top_places_for_requests(reqs, visits, pc),
-                                        f"{out}/places/requests", "request_id",
+    for kind in sorted(kinds & {"top3PlaceByCuisine", "topNPlaceByCuisine"}):
+        asked = reqs.where(F.lower("stats_type") == kind.lower())
+        tables.write_partitioned_sorted(requests.top_places_for_requests(asked, visits, pc),
+                                        f"{out}/{REPORT_FOLDERS[kind]}", "request_id",
                                         [F.col("cuisines"), F.col("totalSales").desc_nulls_last(), F.col("placeId")])
     if "averageUserVisit" in kinds:
         tables.write_partitioned_sorted(requests.avg_hours_for_requests(reqs, visits),

@@ -117,7 +117,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: tu
 
 def write_sorted_single_file(df: DataFrame, path: str, order: list[Column], fmt: str = "json") -> None:
     """Replace a report with one file whose rows follow `order` (for small reports only)."""
-    df.orderBy(*order).coalesce(1).write.mode("overwrite").format(fmt).save(path)
+    df.repartition(1).sortWithinPartitions(*order).write.mode("overwrite").format(fmt).save(path)
 
 
 def write_partition_folder(df: DataFrame, base: str, key: str, value: str, order: list[Column],
@@ -125,9 +125,11 @@ def write_partition_folder(df: DataFrame, base: str, key: str, value: str, order
     """Replace the single folder `base/key=value` with `df` (sorted), even when `df` is empty.
 
     Other folders under `base` are left alone; the key is not repeated in the records.
+    The value is escaped as Spark escapes partition values, so no value can name another folder.
     """
-    target = f"{base.rstrip('/')}/{key}={value}"
-    df.drop(key).orderBy(*order).coalesce(1).write.mode("overwrite").format(fmt).save(target)
+    names = df.sparkSession.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    target = f"{base.rstrip('/')}/{names.getPartitionPathString(key, value)}"
+    df.drop(key).repartition(1).sortWithinPartitions(*order).write.mode("overwrite").format(fmt).save(target)
 
 
 def write_partitioned_sorted(df: DataFrame, path: str, key: str, order: list[Column], fmt: str = "json",

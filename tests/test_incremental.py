@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from dinelens.operators import ingest
+from dinelens.operators.profiles import latest_user_profiles
 from dinelens.plans.incremental import IncrementalDocumentIngest, landing_bounds
 from dinelens.plans.landing import Landing
 
@@ -25,7 +26,15 @@ def test_batches_and_a_stopped_run(spark, small, scratch):
     # Readers see only the committed first batch.
     first = ingest.visits(docs.where(F.unix_micros("landed_at") <= F.lit(bounds[0])))
     assert _rows(job.visits()) == _rows(first)
-    # Restarting runs everything that is pending, then nothing.
+    assert _rows(job.users()) == _rows(latest_user_profiles(ingest.users(
+        docs.where(F.unix_micros("landed_at") <= F.lit(bounds[0])))))
+    # A restart with a smaller batch leaves nothing of the stopped one.
+    middle = (bounds[0] + bounds[1]) // 2
+    assert job.run(docs, upto_micros=middle)
+    part = docs.where(F.unix_micros("landed_at") <= F.lit(middle))
+    assert _rows(job.visits()) == _rows(ingest.visits(part))
+    assert _rows(job.users()) == _rows(latest_user_profiles(ingest.users(part)))
+    # Later runs take everything that is pending, then nothing.
     while job.run(docs):
         pass
     assert not job.run(docs)
