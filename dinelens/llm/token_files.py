@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import json
 import os
-import re
 import uuid
 import zlib
 from dataclasses import dataclass
@@ -28,8 +27,8 @@ from pyspark.sql import types as T
 
 CACHED_WORDS = 600_000
 NO_DOC_ID = np.iinfo(np.int64).min
-#: White space next to a space: the tokenizer treats such runs as one, so the text can't be cut there.
-SPACE_RUN = re.compile(r" \s|\s ")
+WORDS_AT_ONCE = 4096
+BYTE_SPACE = "Ġ"  # how byte-level vocabularies write a space
 
 
 @dataclass
@@ -52,26 +51,44 @@ class WordEncoder:
     def known(self) -> dict[str, bytes]:
         return {}
 
+    @cached_property
+    def opens_word(self) -> np.ndarray:
+        """Whether an id's text begins with a space."""
+        pieces = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
+        return np.array([bool(p) and p[0] == BYTE_SPACE for p in pieces])
+
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, self.dtype).tobytes() for e in found]
 
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        """The ids of each word with a space before it; many words pass the tokenizer as one text."""
+        out = []
+        for i in range(0, len(words), WORDS_AT_ONCE):
+            ids = np.frombuffer(self._ids([" " + " ".join(words[i:i + WORDS_AT_ONCE])])[0], self.dtype)
+            starts = (np.flatnonzero(self.opens_word[ids]) * ids.itemsize).tolist()
+            flat = ids.tobytes()
+            out += [flat[a:b] for a, b in zip(starts, [*starts[1:], len(flat)])]
+        return out
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of whole texts, as bytes; equal to encoding each text in one piece."""
         known = self.known
-        split = [t.split(" ") if t and not SPACE_RUN.search(t) else None for t in texts]
-        whole = {i: t or "" for i, t in enumerate(texts) if split[i] is None}
-        heads = {i: words[0] for i, words in enumerate(split) if words}
-        alone = dict(zip([*whole, *heads], self._ids([*whole.values(), *heads.values()])))
-        wanted = set().union(*(words[1:] for words in split if words))
+        split = [t.split(" ") if t else [""] for t in texts]
+        wanted = set().union(*(words[1:] for words in split))
         fresh = wanted.difference(known)
         if len(known) + len(fresh) > CACHED_WORDS:
             known.clear()
             fresh = wanted
-        fresh = list(fresh)
-        known.update(zip(fresh, self._ids([" " + w for w in fresh])))
-        return [alone[i] + b"".join(map(known.__getitem__, words[1:])) if words else alone[i]
-                for i, words in enumerate(split)]
+        # The tokenizer treats a run of white space as one, so a text can't be cut inside it.
+        uncut = {w for w in fresh if not w or w[0].isspace() or w[-1].isspace()}
+        words = list(fresh - uncut)
+        known.update(zip(words, self._word_ids(words)))
+        whole = [i for i, words in enumerate(split) if words[0][-1:].isspace() or uncut and not uncut.isdisjoint(words[1:])]
+        heads = [words[0] for words in split]
+        for i in whole:
+            heads[i], split[i] = texts[i], [""]
+        return [head + b"".join(map(known.__getitem__, words[1:])) for head, words in zip(self._ids(heads), split)]
 
 
 def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int = 0) -> None:
