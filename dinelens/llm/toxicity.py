@@ -5,8 +5,8 @@ separate the classes: words, and word beginnings for languages that inflect.
 The vectors lie in an inverted index cut into blocks of examples; each term
 holds its largest weight per block.  For a text, the sum of query weight times
 block maximum bounds every cosine in a block, so blocks are scored from the
-highest bound down until no block can improve the nearest neighbours: the
-result equals a full search.  Neighbours vote by similarity, and votes map to
+highest bound down, in growing batches, until no block can improve the nearest
+neighbours: the result equals a full search.  Neighbours vote by similarity, and votes map to
 probabilities measured on the examples themselves.
 """
 
@@ -27,6 +27,7 @@ from dinelens.llm.common import add_text_columns
 WORD = re.compile(r"[^\W\d_]+")
 BEGINNINGS = (4, 5, 6)
 BLOCK = 64
+BLOCKS_AT_FIRST = 8  # blocks scored together; each further batch is twice as large
 NEIGHBOURS = 15
 EVIDENCE = 3
 FIELDS = T.StructType([
@@ -44,12 +45,12 @@ def text_terms(text: str | None, heads: set[str] | None = None) -> Counter:
     `heads` (first letters of all terms of interest) skips words that cannot match.
     """
     terms: Counter = Counter()
-    for word in WORD.findall(text.lower()) if text else ():
+    for word, times in Counter(WORD.findall(text.lower()) if text else ()).items():
         if heads is None or word[:BEGINNINGS[0]] in heads:
-            terms[word] += 1
+            terms[word] += times
             for n in BEGINNINGS:
                 if len(word) >= n:
-                    terms[word[:n] + "*"] += 1
+                    terms[word[:n] + "*"] += times
     return terms
 
 
@@ -81,22 +82,33 @@ class ExampleIndex:
     def nearest(self, ids: np.ndarray, values: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Numbers and cosines of the k nearest examples, exactly; ties go to the lower number."""
         bounds = values @ self.block_max[ids]
+        blocks = np.argsort(-bounds, kind="stable")[:np.count_nonzero(bounds > 0)]
         found, scores = np.zeros(0, int), np.zeros(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            # A hair above the bound, so that rounding can't hide a tie.
-            if bounds[block] <= 0 or len(found) == k and bounds[block] + 1e-9 < scores[-1]:
-                break
-            cosines = np.zeros(BLOCK)
-            for term, value in zip(ids, values):
-                part = slice(self.starts[term, block], self.starts[term, block + 1])
-                cosines[self.posted[part] - block * BLOCK] += value * self.weights[part]
-            hit = np.flatnonzero(cosines > 0)
-            found = np.concatenate([found, hit + block * BLOCK])
-            scores = np.concatenate([scores, cosines[hit]])
+        first, step = 0, BLOCKS_AT_FIRST
+        while first < len(blocks):
+            some = blocks[first:first + step]
+            if len(found) == k:
+                # A hair above the bound, so that rounding can't hide a tie.
+                some = some[bounds[some] + 1e-9 >= scores[-1]]
+                if not len(some):
+                    break
+            hit, cosines = self._cosines(ids, values, some)
+            found, scores = np.concatenate([found, hit]), np.concatenate([scores, cosines])
             best = np.lexsort((found, -scores.round(12)))[:k]
             found, scores = found[best], scores[best]
+            first, step = first + step, 2 * step
         return found, scores
 
+    def _cosines(self, ids: np.ndarray, values: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers and cosines of all examples in `blocks` that share a term with the query."""
+        begin = self.starts[ids[:, None], blocks].ravel()
+        sizes = self.starts[ids[:, None], blocks + 1].ravel() - begin
+        ends = np.cumsum(sizes)
+        at = np.arange(ends[-1]) + np.repeat(begin - ends + sizes, sizes)
+        cosines = np.bincount(self.posted[at], np.repeat(np.repeat(values, len(blocks)), sizes) * self.weights[at])
+        hit = np.flatnonzero(cosines > 0)
+        return hit, cosines[hit]
+
     def vote(self, found: np.ndarray, cosines: np.ndarray) -> float:
         """Share of toxic neighbours, weighted by closeness and by how common each class really is."""
         weight = self.class_weight[self.toxic[found]] / (1.05 - np.minimum(cosines, 1))
