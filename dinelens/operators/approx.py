@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# HyperLogLog++ relative standard deviation for distinct diners (about 1%; the
-# report promises 5%, so a 5-sigma miss is still inside it).
-DISTINCT_RSD = 0.01
+# Base-2 logarithm of a sketch's buckets: a standard error of about 0.8%, so the
+# promised 5% is over five of them away.
+SKETCH_BUCKETS_LOG = 14
 
 # percentile_approx accuracy: rank error at most 1/accuracy of a group's rows.
 QUANTILE_ACCURACY = 20000
@@ -21,10 +21,13 @@ HEAVY_HITTER_SHARE = 0.01
 SAMPLE_FRACTION = 0.01
 
 
-def approx_distinct_diners_per_place(feed_visits: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct non-NULL diners per place (HyperLogLog++)."""
+def approx_distinct_diners_per_place(feed_visits: DataFrame, buckets_log: int = SKETCH_BUCKETS_LOG) -> DataFrame:
+    """Estimated distinct non-NULL diners per place.
+
+    HyperLogLog sketches that start as short lists, so a place with few diners costs a few bytes.
+    """
     return feed_visits.where(F.col("placeId").isNotNull()).groupBy("placeId").agg(
-        F.approx_count_distinct("userId", rsd).cast("double").alias("dinersEstimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg("userId", buckets_log)).cast("double").alias("dinersEstimate")
     )
 
 
@@ -43,39 +46,34 @@ def approx_sales_quantiles_by_cuisine(feed_visits: DataFrame, place_cuisines: Da
 def approx_heavy_hitter_places(feed_visits: DataFrame, threshold: float = HEAVY_HITTER_SHARE) -> DataFrame:
     """Places holding at least `threshold` of all feed visits, with their share.
 
-    Exact shares in one scan: a rollup yields per-place counts and the grand
-    total in the same aggregation (place counts are bounded by the number of
-    places, so no frequency sketch is needed); the single total row is then
-    attached with a broadcast.
+    Visits are counted once per place; the total is the sum of those counts and
+    reads the same shuffle.  Visits without a place count towards the total only.
     """
-    counts = feed_visits.rollup("placeId").agg(
-        F.count(F.lit(1)).alias("_n"), F.grouping_id().alias("_g")
-    )
-    total = counts.where(F.col("_g") == 1).select(F.col("_n").alias("_total"), F.lit(0).alias("_k"))
-    places = counts.where((F.col("_g") == 0) & F.col("placeId").isNotNull()).withColumn("_k", F.lit(0))
+    counts = feed_visits.groupBy("placeId").agg(F.count(F.lit(1)).alias("_n"))
     # The total is one row by construction, so broadcasting it is bounded.
-    shares = places.join(F.broadcast(total), "_k", "inner").select(
-        "placeId", (F.col("_n") / F.col("_total")).alias("share")
-    )
-    return shares.where(F.col("share") >= F.lit(threshold))
+    total = counts.agg(F.sum("_n").alias("_total")).withColumn("_k", F.lit(0))
+    # Testing placeId inside the share keeps both sides on one aggregate: a plain filter would move below it.
+    share = F.when(F.col("placeId").isNotNull(), F.col("_n") / F.col("_total"))
+    return counts.withColumn("_k", F.lit(0)).join(F.broadcast(total), "_k").select(
+        "placeId", share.alias("share")).where(F.col("share") >= F.lit(threshold))
 
 
-def sample_visits_by_cuisine(feed_visits: DataFrame, place_cuisines_with_origin: DataFrame,
+def sample_visits_by_cuisine(feed_visits: DataFrame, numbered_cuisines: DataFrame,
                              fraction: float = SAMPLE_FRACTION, seed: int = 42) -> DataFrame:
     """An independent Bernoulli sample of (visit, cuisine-row) pairs within every cuisine.
 
     Each population row's coin is a hash of the seed, the receipt and the
-    identity of the place-cuisine row (document and array position), so the
-    sample is repeatable and unchanged when a task is retried.
-    `place_cuisines_with_origin` carries `_doc` and `_pos` identifying each row.
+    identity of the place-cuisine row (its values and its number among equal
+    rows), so the sample is the same however the tables are stored or tasks retried.
+    `numbered_cuisines` carries that number as `_copy`.
     """
     pop = feed_visits.where(F.col("placeId").isNotNull()).select("receipt_no", "placeId", "salesAmount").join(
-        place_cuisines_with_origin.where(F.col("placeId").isNotNull()), "placeId", "inner")
-    coin = F.pmod(F.xxhash64(F.lit(seed), "receipt_no", "_doc", "_pos"), F.lit(1 << 30)) / F.lit(float(1 << 30))
+        numbered_cuisines.where(F.col("placeId").isNotNull()), "placeId", "inner")
+    coin = F.pmod(F.xxhash64(F.lit(seed), "receipt_no", "placeId", "cuisines", "_copy"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     return pop.where(coin < F.lit(fraction)).select("receipt_no", "placeId", "cuisines", "salesAmount")
 
 
-def place_cuisines_with_origin(places: DataFrame) -> DataFrame:
-    """Place cuisines with the identity of their source row: document id and array position."""
-    docs = places.select("placeId", "servedCuisines").withColumn("_doc", F.monotonically_increasing_id())
-    return docs.select("placeId", "_doc", F.posexplode("servedCuisines").alias("_pos", "cuisines"))
+def number_equal_cuisines(place_cuisines: DataFrame) -> DataFrame:
+    """Place cuisines with `_copy`, which numbers equal rows from 1."""
+    return place_cuisines.groupBy("placeId", "cuisines").agg(F.count(F.lit(1)).alias("_n")).select(
+        "placeId", "cuisines", F.explode(F.sequence(F.lit(1).cast("long"), "_n")).alias("_copy"))

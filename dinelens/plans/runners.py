@@ -284,7 +284,7 @@ def approx_heavy_hitter_places(spark: SparkSession, root: str) -> DataFrame:
 
 def sample_visits_by_cuisine(spark: SparkSession, root: str, seed: int = SAMPLE_SEED) -> DataFrame:
     land = Landing(spark, root)
-    return approx.sample_visits_by_cuisine(land.feed_visits(), approx.place_cuisines_with_origin(land.places()),
+    return approx.sample_visits_by_cuisine(land.feed_visits(), approx.number_equal_cuisines(land.place_cuisines()),
                                            seed=seed)
 
 

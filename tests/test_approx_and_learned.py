@@ -60,6 +60,19 @@ def test_sample_is_repeatable_and_sized(spark, medium, land):
         assert abs(drawn.get(cuisine, 0) - 0.01 * m) <= 4 * math.sqrt(0.01 * m) + 2, cuisine
 
 
+def test_sample_does_not_depend_on_how_tables_are_stored(land):
+    cuisines = land.place_cuisines()
+    draws = [approx.sample_visits_by_cuisine(land.feed_visits(), approx.number_equal_cuisines(c), fraction=0.05)
+             for c in (cuisines, cuisines.repartition(5).orderBy(F.desc("placeId")))]
+    first, second = (sorted(map(tuple, d.collect()), key=str) for d in draws)
+    assert first and first == second
+
+
+def test_heavy_hitters_count_visits_without_a_place(spark):
+    visits = spark.createDataFrame([("a",)] * 3 + [("b",)] + [(None,)] * 4, "placeId string")
+    assert {tuple(r) for r in approx.approx_heavy_hitter_places(visits, 0.2).collect()} == {("a", 0.375)}
+
+
 def test_components_law(spark, land):
     comps = graph.diner_place_components(land.visits())
     pairs = land.visits().where("userId is not null and placeId is not null").select("userId", "placeId").distinct()
@@ -75,6 +88,18 @@ def test_pagerank_is_a_distribution(spark, land):
     assert total == pytest.approx(1.0, abs=1e-6)
 
 
+def test_pagerank_of_a_small_graph(spark):
+    """a and b send diners to c, which sends them back to a."""
+    moves = [("u1", "a", 1), ("u1", "c", 2), ("u1", "a", 3), ("u2", "b", 1), ("u2", "c", 2)]
+    visits = spark.createDataFrame(moves, "userId string, placeId string, visitEpochSecond long").withColumn(
+        "visitedDate", F.to_date(F.lit("2023-03-06")))
+    found = {r[0]: r[1] for r in graph.co_visit_place_rank(visits, tolerance=1e-3).collect()}
+    ranks = {"a": 1 / 3, "b": 1 / 3, "c": 1 / 3}
+    for _ in range(200):
+        ranks = {"a": 0.05 + 0.85 * ranks["c"], "b": 0.05, "c": 0.05 + 0.85 * (ranks["a"] + ranks["b"])}
+    assert found == pytest.approx(ranks, abs=0.01)
+
+
 def test_rating_model_uses_no_feed_labels(spark, land):
     out = learn.rating_prediction_model(land.visits(), land.latest_users(), land.place_cuisines(),
                                         land.feed_visits())
@@ -89,3 +114,27 @@ def test_collaborative_recommendations_skip_visited(spark, land):
     visited = land.visits().select("userId", "placeId").distinct()
     assert recs.join(visited, ["userId", "placeId"]).count() == 0
     assert recs.groupBy("userId").count().where("count > 5").count() == 0
+
+
+def test_taste_clusters_separate_opposite_diners(spark):
+    users = spark.createDataFrame(
+        [(f"u{i}", ["Thai"] if i % 2 else ["Pizza"], "low" if i % 2 else "high") for i in range(20)],
+        "userId string, favoriteCuisines array<string>, budget string")
+    visits = spark.createDataFrame([(f"u{i}", "p", 10.0) for i in range(20)],
+                                   "userId string, placeId string, salesAmount double")
+    found = {r["userId"]: r["cluster"] for r in learn.diner_taste_clusters(visits, users, k=2).collect()}
+    assert len(found) == 20
+    assert len({found[f"u{i}"] for i in range(0, 20, 2)}) == len({found[f"u{i}"] for i in range(1, 20, 2)}) == 1
+    assert found["u0"] != found["u1"]
+
+
+def test_forecast_is_the_weekday_mean_with_quiet_days_as_zero(spark):
+    # Two Mondays with 10 and 30, one of two Tuesdays with 8, and nothing else.
+    visits = spark.createDataFrame(
+        [("p", "2023-03-06", 10.0), ("p", "2023-03-13", 30.0), ("p", "2023-03-07", 8.0), ("q", "2023-03-14", 2.0)],
+        "placeId string, day string, salesAmount double").withColumn("visitedDate", F.to_date("day"))
+    found = {(r["placeId"], str(r["forecastDate"])): r["forecastSales"]
+             for r in learn.sales_forecast_by_place(visits).collect()}
+    assert len(found) == 14
+    assert found["p", "2023-03-20"] == 20.0 and found["p", "2023-03-21"] == 4.0 and found["q", "2023-03-21"] == 1.0
+    assert found["p", "2023-03-15"] == 0.0
