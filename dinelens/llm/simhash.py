@@ -200,11 +200,13 @@ def link_fingerprints(prints: DataFrame, radius: int = 2) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, radius: int = 2, shingle: int = 3, text: str = "text") -> DataFrame:
-    """One row per document: doc_id, simhash, text_hash and component_id.
+    """One row per document: doc_id, simhash, text_hash, component_id and component.
 
     component_id is the smallest doc_id among all documents reachable over links
-    of at most `radius` differing bits.  NULL, empty and blank texts share the
-    fingerprint 0 and link like any other.  Repeated rows stay repeated.
+    of at most `radius` differing bits.  Since doc_ids may be NULL or repeated, it
+    doesn't tell groups apart; component, a fingerprint of the group, does.  NULL,
+    empty and blank texts share the fingerprint 0 and link like any other.
+    Repeated rows stay repeated.
     """
     hashed = docs.select("doc_id", F.col(text).alias("text"), F.xxhash64(text).alias("text_hash"))
     prints = stage(add_fingerprints(hashed, "text", shingle).drop("text"), "simhash-prints")
@@ -213,5 +215,5 @@ def near_duplicate_groups(docs: DataFrame, radius: int = 2, shingle: int = 3, te
     classes = distinct.join(found, F.col("simhash") == F.col("node"), "left").select(
         "simhash", "first_id", F.coalesce("component", "simhash").alias("component"))
     smallest = classes.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = classes.join(smallest, "component").select("simhash", "component_id")
-    return prints.join(named, "simhash").select("doc_id", "simhash", "text_hash", "component_id")
+    named = classes.join(smallest, "component").select("simhash", "component_id", "component")
+    return prints.join(named, "simhash").select("doc_id", "simhash", "text_hash", "component_id", "component")
