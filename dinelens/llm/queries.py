@@ -11,7 +11,7 @@ from dinelens.llm import (
     ann, language_id, lm_scoring, mixing, pieces, quality_rules, sharding, simhash, token_files, toxicity,
 )
 from dinelens.llm.common import fold
-from dinelens.session import new_work_dir
+from dinelens.session import new_work_dir, stage
 
 TOXIC_FROM = 0.7
 
@@ -59,7 +59,7 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def source_mixture(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its probability and draw under tempered source, language and topic shares."""
     docs = mixing.count_tokens(mixing.add_topic(read_table(spark, root, "documents")))
-    return mixing.draw_mixture(docs.select("doc_id", "source", "lang", "topic", "n_tokens"))
+    return mixing.draw_mixture(stage(docs.select("doc_id", "source", "lang", "topic", "n_tokens"), "mixing-documents"))
 
 
 def tokenizer_file(name: str) -> str:
