@@ -15,19 +15,23 @@ ROWS_AT_ONCE = 256
 
 def add_text_columns(docs: DataFrame, text: str, fields: T.StructType,
                      prepare: Callable[[], Callable[[list[str | None]], list[pa.Array]]],
-                     rows_at_once: int = ROWS_AT_ONCE) -> DataFrame:
+                     rows_at_once: int = ROWS_AT_ONCE, keep_text: bool = True) -> DataFrame:
     """`docs` plus the columns `fields`, computed from whole texts.
 
     `prepare` runs once per task and returns a function from a list of texts to
     one Arrow array per field.  A column of `docs` with the name of a new one is
     replaced.  Rows pass in slices of `rows_at_once`, so memory follows the texts
-    of one slice.
+    of one slice.  Without `keep_text` the texts don't come back from Python.
     """
     new = {f.name.lower() for f in fields}
-    kept = [c for c in docs.columns if c.lower() not in new]
-    at = len(kept)
-    source = docs.select(*(F.col(f"`{c}`") for c in kept), F.col(text).cast("string").alias("__text"))
-    schema = T.StructType([f for f in source.schema.fields[:at]] + list(fields))
+    kept = [c for c in docs.columns if c.lower() not in new and (keep_text or c != text)]
+    source = docs.select(*(F.col(f"`{c}`") for c in kept))
+    if text in kept and dict(source.dtypes)[text] == "string":
+        at = kept.index(text)
+    else:
+        at = len(kept)
+        source = docs.select(*(F.col(f"`{c}`") for c in kept), F.col(text).cast("string").alias("__text"))
+    schema = T.StructType([f for f in source.schema.fields[:len(kept)]] + list(fields))
     names = schema.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -36,7 +40,7 @@ def add_text_columns(docs: DataFrame, text: str, fields: T.StructType,
             for start in range(0, batch.num_rows, rows_at_once):
                 part = batch.slice(start, rows_at_once)
                 arrays = compute(part.column(at).to_pylist())
-                yield pa.RecordBatch.from_arrays([*part.columns[:at], *arrays], names=names)
+                yield pa.RecordBatch.from_arrays([*part.columns[:len(kept)], *arrays], names=names)
 
     return source.mapInArrow(run, schema)
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dinelens.llm import (
-    ann, language_id, lm_scoring, mixing, pieces, quality_rules, sharding, simhash, token_files, toxicity,
+    alignment, ann, language_id, lm_scoring, minhash, mixing, pieces, quality_rules, sharding, simhash, token_files,
+    toxicity, whitening,
 )
 from dinelens.llm.common import fold
 from dinelens.session import new_work_dir, stage
@@ -99,3 +100,28 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     held_out = fold("doc_id", 10) == 0
     scored = lm_scoring.score_texts(read_table(spark, root, "documents").select("doc_id", "text"), ~held_out)
     return scored.withColumn("held_out", held_out)
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding along the 32 directions of greatest variance, each scaled to variance one."""
+    found = whitening.whiten(read_table(spark, root, "embeddings"))
+    return found.select("vec_id", "n", "deviation", "explained", "identity_error",
+                        F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened", F.col("explained")[F.col("at")].alias("explained"), "identity_error")
+
+
+def similar_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its group of texts that share 85% of their five-word shingles; one of each group is kept."""
+    return minhash.similar_documents(read_table(spark, root, "documents"), percent=85, shingle=5).select(
+        "doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def tokenizer_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, and how usual these matches are in the corpus."""
+    pair = alignment.TokenizerPair.load(tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    aligned = alignment.align_tokens(read_table(spark, root, "documents").select("doc_id", "text"), pair)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = stage(aligned.withColumn("groups_sha256", digest).drop("groups"), "aligned-tokens")
+    return alignment.count_links(aligned).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
