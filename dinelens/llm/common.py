@@ -30,7 +30,7 @@ def add_text_columns(docs: DataFrame, text: str, fields: T.StructType,
         at = kept.index(text)
     else:
         at = len(kept)
-        source = docs.select(*(F.col(f"`{c}`") for c in kept), F.col(text).cast("string").alias("__text"))
+        source = docs.select(*(F.col(f"`{c}`") for c in kept), F.col(f"`{text}`").cast("string").alias("__text"))
     schema = T.StructType([f for f in source.schema.fields[:len(kept)]] + list(fields))
     names = schema.names
 
