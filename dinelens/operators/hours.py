@@ -45,6 +45,33 @@ def places_open_at(hours: DataFrame, day: str, minute: int) -> DataFrame:
     return hours.where(same_day | overnight).select("placeId").distinct()
 
 
+MINUTES_PER_DAY = 1440
+
+
+def visits_outside_open_hours(visits: DataFrame, hours: DataFrame) -> DataFrame:
+    """Per place and local weekday: timed visits, and those at a minute when the place is closed.
+
+    Date and time are the ones written in visitDate; times in UTC ('Z') tell no local
+    time and are left out, as are places without known hours.  Visits are first counted per
+    place and minute of the week, so a busy place brings at most 10,080 rows to the join.  Opening
+    hours join as one list of weekly intervals per place, never visit by interval.
+    """
+    text = F.upper("visitDate")
+    local = visits.where(F.col("visitEpochSecond").isNotNull() & F.col("placeId").isNotNull() & ~text.endswith("Z")).select(
+        "placeId", F.weekday(F.substring(text, 1, 10).cast("date")).alias("_day"),
+        (F.substring(text, 12, 2).cast("int") * 60 + F.substring(text, 15, 2).cast("int")).alias("_minute"))
+    counted = local.groupBy("placeId", "_day", "_minute").agg(F.count(F.lit(1)).alias("_visits"))
+    day = F.array_position(F.array(*map(F.lit, WEEKDAYS)), F.col("day")).cast("int") - 1
+    length = F.pmod(F.col("closes") - F.col("opens") - 1, F.lit(MINUTES_PER_DAY)) + 1  # equal times: a whole day
+    begins = day * MINUTES_PER_DAY + F.col("opens")
+    weekly = hours.groupBy("placeId").agg(F.collect_set(F.struct(begins.alias("begins"), length.alias("length"))).alias("_open"))
+    at = F.col("_day") * MINUTES_PER_DAY + F.col("_minute")
+    closed = ~F.exists("_open", lambda o: F.pmod(at - o["begins"], F.lit(7 * MINUTES_PER_DAY)) < o["length"])
+    return counted.join(weekly, "placeId").groupBy("placeId", "_day").agg(
+        F.sum("_visits").alias("visits"), F.sum(F.when(closed, F.col("_visits")).otherwise(0)).alias("outside")).select(
+        "placeId", F.array(*map(F.lit, WEEKDAYS))[F.col("_day")].alias("day"), "visits", "outside")
+
+
 def open_hours_sql(latest_places_sql: str) -> str:
     """Reference SQL (DuckDB) of the expanded opening hours over a latest-places query."""
     return (
@@ -67,3 +94,20 @@ def places_open_at_sql(latest_places_sql: str, day: str, minute: int) -> str:
         f"(closes > opens AND day = '{day}' AND opens <= {minute} AND {minute} < closes) OR "
         f"(closes <= opens AND ((day = '{day}' AND {minute} >= opens) OR (day = '{previous}' AND {minute} < closes)))"
     )
+
+
+def visits_outside_open_hours_sql(feed_visits_sql: str, latest_places_sql: str) -> str:
+    """Reference SQL: every visit against every interval of its place."""
+    days = ", ".join(f"'{d}'" for d in WEEKDAYS)
+    before = " ".join(f"WHEN '{d}' THEN '{WEEKDAYS[i - 1]}'" for i, d in enumerate(WEEKDAYS))
+    return (
+        f"WITH h AS ({open_hours_sql(latest_places_sql)}), v AS (SELECT receipt_no, placeId, "
+        f"([{days}])[isodow(CAST(substr(visitDate, 1, 10) AS DATE))] AS day, "
+        "CAST(substr(visitDate, 12, 2) AS INT) * 60 + CAST(substr(visitDate, 15, 2) AS INT) AS m "
+        f"FROM ({feed_visits_sql}) WHERE visitEpochSecond IS NOT NULL AND upper(visitDate) NOT LIKE '%Z' "
+        "AND placeId IN (SELECT placeId FROM h)) "
+        "SELECT placeId, day, count(*) AS visits, count(*) FILTER (NOT EXISTS (SELECT 1 FROM h WHERE h.placeId = v.placeId "
+        "AND ((h.closes > h.opens AND h.day = v.day AND h.opens <= m AND m < h.closes) OR (h.closes <= h.opens AND ("
+        f"(h.day = v.day AND m >= h.opens) OR (h.day = CASE v.day {before} END AND m < h.closes)))))) AS outside "
+        "FROM v GROUP BY placeId, day"
+    )

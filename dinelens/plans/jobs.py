@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from dinelens.functions.times import as_date
 from dinelens.operators import cadence, feed, ingest, profiles, quality, recommend, requests, sales
-from dinelens.sources import documents, tables
+from dinelens.sources import checks, documents, tables
 
 
 def _require(**params) -> None:
@@ -34,33 +34,72 @@ def _date_param(name: str, value) -> _dt.date:
 # --- ingest -----------------------------------------------------------------
 
 def ingest_user_documents_job(spark: SparkSession, documents_path: str, visits_path: str, users_path: str,
-                              fmt: str = "json", partition_by: tuple[str, ...] = ("visitedDate",)) -> None:
+                              fmt: str = "json", partition_by: tuple[str, ...] = ("visitedDate",)) -> DataFrame:
     """Split diner documents into the visits fact (by visitedDate) and the users dimension.
 
-    Each output is one scan of the documents: the visits scan reads the nested
-    history, the users scan only profile columns (for Parquet input).
+    The documents are checked first: a missing field stops the job before it replaces a
+    table.  Returns the counts of that check.  Each output is one scan of the documents: the visits
+    scan reads the nested history, the users scan only profile columns (for Parquet input).
     """
-    documents.require_fields(spark, documents_path, documents.DINER_DOCUMENT_SCHEMA, fmt)
+    counts = checks.check_documents(spark, documents_path, "diner_documents", fmt)
     raw = documents.read_documents(spark, documents_path, documents.DINER_DOCUMENT_SCHEMA, fmt)
     tables.write_table(ingest.visits(raw), visits_path, partition_by=partition_by)
     tables.write_table(ingest.users(raw), users_path)
+    return counts
 
 
 def ingest_place_documents_job(spark: SparkSession, documents_path: str, places_path: str,
-                               fmt: str = "json", partition_by: tuple[str, ...] = ()) -> None:
-    """Load restaurant documents into the places dimension, replacing the earlier table."""
-    documents.require_fields(spark, documents_path, documents.PLACE_DOCUMENT_SCHEMA, fmt)
+                               fmt: str = "json", partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Check restaurant documents, load them into the places dimension, and return the counts of the check."""
+    counts = checks.check_documents(spark, documents_path, "place_documents", fmt)
     raw = documents.read_documents(spark, documents_path, documents.PLACE_DOCUMENT_SCHEMA, fmt)
     tables.write_table(ingest.places(raw), places_path, partition_by=partition_by)
+    return counts
+
+
+def write_tables_by_key_job(spark: SparkSession, diner_path: str, place_path: str, out_path: str,
+                            fmt: str = "parquet") -> None:
+    """Store visits and users in one folder per diner and places in one per restaurant, replacing earlier tables.
+
+    `tables.read_key_folder` then reads one diner's rows without listing the others'.
+    Rows are dealt out by key first, so a key has few files; a key with very many rows
+    is split over several tasks and files.
+    """
+    checks.check_documents(spark, diner_path, "diner_documents", fmt)
+    checks.check_documents(spark, place_path, "place_documents", fmt)
+    diners = documents.read_documents(spark, diner_path, documents.DINER_DOCUMENT_SCHEMA, fmt)
+    places = documents.read_documents(spark, place_path, documents.PLACE_DOCUMENT_SCHEMA, fmt)
+    for name, key, rows in (("visits", "userId", ingest.visits(diners)), ("users", "userId", ingest.users(diners)),
+                            ("places", "placeId", ingest.places(places))):
+        tables.write_table(rows, f"{out_path.rstrip('/')}/{name}", partition_by=(key,))
+
+
+def count_tables_by_key(spark: SparkSession, out_path: str) -> DataFrame:
+    """Rows per table and id of the tables that `write_tables_by_key_job` stored."""
+    counted = None
+    for name, key, schema in (("visits", "userId", tables.VISITS_SCHEMA), ("users", "userId", tables.USERS_SCHEMA),
+                              ("places", "placeId", tables.PLACES_SCHEMA)):
+        part = tables.read_parquet(spark, f"{out_path.rstrip('/')}/{name}", schema).groupBy(F.col(key).alias("id")).agg(
+            F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("tableName"), "id", "rows")
+        counted = part if counted is None else counted.unionByName(part)
+    return counted
 
 
 def reject_unkeyed_documents_job(spark: SparkSession, diner_path: str, place_path: str, quarantine_path: str,
-                                 fmt: str = "parquet") -> DataFrame:
-    """Write documents without an id, unchanged, to a quarantine folder and return the daily counts."""
+                                 curated_path: str, fmt: str = "parquet") -> DataFrame:
+    """Set documents without an id aside, write users, visits and places without them, and return the daily counts.
+
+    Rejected documents are kept unchanged under `quarantine_path`.  The tables under
+    `curated_path` are separate from those of the ingest jobs, which keep every document.
+    """
     diners = documents.read_documents(spark, diner_path, documents.DINER_DOCUMENT_SCHEMA, fmt)
     places = documents.read_documents(spark, place_path, documents.PLACE_DOCUMENT_SCHEMA, fmt)
     tables.write_table(diners.where(F.col("userID").isNull()), f"{quarantine_path}/diner_documents")
     tables.write_table(places.where(F.col("placeId").isNull()), f"{quarantine_path}/place_documents")
+    keyed = diners.where(F.col("userID").isNotNull())
+    tables.write_table(ingest.users(keyed), f"{curated_path}/users")
+    tables.write_table(ingest.visits(keyed), f"{curated_path}/visits", partition_by=("visitedDate",))
+    tables.write_table(ingest.places(places.where(F.col("placeId").isNotNull())), f"{curated_path}/places")
     return quality.reject_unkeyed_documents(diners, places)
 
 

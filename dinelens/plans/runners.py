@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 
 from dinelens.functions.times import epoch_seconds
 from dinelens.operators import (
-    affinity, approx, cadence, feed, graph, hours, ingest, learn, profiles, quality, recommend, requests, sales,
+    affinity, approx, cadence, evaluate, feed, graph, hours, ingest, learn, profiles, quality, recommend, requests,
+    retention, sales, unified,
 )
+from dinelens.plans import jobs
 from dinelens.plans.incremental import IncrementalDocumentIngest, landing_bounds
 from dinelens.plans.landing import Landing
 from dinelens.session import new_work_dir
+from dinelens.sources import checks
 from dinelens.sources.documents import table_path
 from dinelens.streaming import feed_jobs
 
@@ -31,6 +34,8 @@ DINER = "U1"
 OPEN_DAY = "Fri"
 OPEN_MINUTE = 20 * 60
 SAMPLE_SEED = 42
+BACKTEST_DAY = "2023-04-01"
+BACKTEST_N = 10
 
 
 def ingest_user_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -373,3 +378,45 @@ def place_co_visit_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 def similar_diners_top10(spark: SparkSession, root: str) -> DataFrame:
     return affinity.similar_diners(Landing(spark, root).visits())
+
+
+def document_schema_check(spark: SparkSession, root: str) -> DataFrame:
+    counted = [checks.check_documents(spark, table_path(root, name), name) for name in checks.RECORDS]
+    return counted[0].unionByName(counted[1])
+
+
+def write_tables_by_key(spark: SparkSession, root: str) -> DataFrame:
+    """Stores the curated tables with a folder per diner and restaurant and counts the rows read back."""
+    out = new_work_dir(spark, "tables-by-key")
+    jobs.write_tables_by_key_job(spark, table_path(root, "diner_documents"), table_path(root, "place_documents"), out)
+    return jobs.count_tables_by_key(spark, out)
+
+
+def visits_outside_open_hours(spark: SparkSession, root: str) -> DataFrame:
+    land = Landing(spark, root)
+    return hours.visits_outside_open_hours(land.feed_visits(), hours.open_hours_expanded(land.latest_places()))
+
+
+def unified_visit_history(spark: SparkSession, root: str) -> DataFrame:
+    land = Landing(spark, root)
+    return unified.unified_visit_history(land.diner_documents, land.feed_visits())
+
+
+def backtest_recommendations(spark: SparkSession, root: str, day: str = BACKTEST_DAY, n: int = BACKTEST_N) -> DataFrame:
+    land = Landing(spark, root)
+    return evaluate.backtest_recommendations(land.visits(), land.latest_users(), land.place_cuisines(), day, n)
+
+
+def place_visit_funnel(spark: SparkSession, root: str) -> DataFrame:
+    return retention.place_visit_funnel(Landing(spark, root).visits())
+
+
+def audit_saved_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    land = Landing(spark, root)
+    return evaluate.audit_saved_recommendations(
+        land.saved_recommendations, land.visits(), land.latest_users(), land.place_cuisines())
+
+
+def request_latency_report(spark: SparkSession, root: str) -> DataFrame:
+    land = Landing(spark, root)
+    return requests.request_latency_report(land.report_requests, land.visits())

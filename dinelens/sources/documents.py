@@ -96,18 +96,6 @@ def read_documents(spark: SparkSession, path: str, schema: T.StructType, fmt: st
     raise ValueError(f"unsupported document format: {fmt!r}")
 
 
-def require_fields(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> None:
-    """Raises ValueError if no record at `path` has some top-level field of `schema`.
-
-    A declared schema reads a missing field as NULL, which would turn a renamed
-    column into an empty table.
-    """
-    present = {f.lower() for f in spark.read.format(fmt).load(path).columns}
-    missing = [f for f in schema.names if f.lower() not in present]
-    if missing:
-        raise ValueError(f"{path} lacks the fields {', '.join(missing)}")
-
-
 def table_path(root: str, name: str) -> str:
     """Location of one raw table under a landing folder."""
     return f"{root.rstrip('/')}/{name}.parquet"

@@ -63,7 +63,8 @@ RECOMMENDATIONS_SCHEMA = T.StructType(
 
 
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)
+    """The table with its columns in the order of `schema`, whichever of them names its folders."""
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def read_visits(spark: SparkSession, path: str) -> DataFrame:
@@ -120,18 +121,36 @@ def write_sorted_single_file(df: DataFrame, path: str, order: list[Column], fmt:
     df.repartition(1).sortWithinPartitions(*order).write.mode("overwrite").format(fmt).save(path)
 
 
+def partition_folder(spark: SparkSession, base: str, key: str, value: str | None) -> str:
+    """The folder of one partition value, escaped as Spark escapes it, so no value can name another folder.
+
+    NULL and empty values share one folder.
+    """
+    names = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    return f"{base.rstrip('/')}/{names.getPartitionPathString(key, value or None)}"
+
+
 def write_partition_folder(df: DataFrame, base: str, key: str, value: str, order: list[Column],
                            fmt: str = "json") -> None:
     """Replace the single folder `base/key=value` with `df` (sorted), even when `df` is empty.
 
     Other folders under `base` are left alone; the key is not repeated in the records.
-    The value is escaped as Spark escapes partition values, so no value can name another folder.
     """
-    names = df.sparkSession.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
-    target = f"{base.rstrip('/')}/{names.getPartitionPathString(key, value)}"
+    target = partition_folder(df.sparkSession, base, key, value)
     df.drop(key).repartition(1).sortWithinPartitions(*order).write.mode("overwrite").format(fmt).save(target)
 
 
+def read_key_folder(spark: SparkSession, base: str, schema: T.StructType, key: str, value: str | None) -> DataFrame:
+    """The rows of one key from a table with a folder per key; empty if the key has none.
+
+    Only that folder is listed and read, however many keys the table has.
+    """
+    folder = partition_folder(spark, base, key, value)
+    if not path_exists(spark, folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", base).parquet(folder).select(*schema.names)
+
+
 def write_partitioned_sorted(df: DataFrame, path: str, key: str, order: list[Column], fmt: str = "json",
                              dynamic: bool = False) -> None:
     """Write a report partitioned by `key`, each folder's rows sorted by `order`."""
