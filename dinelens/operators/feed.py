@@ -35,14 +35,14 @@ def latest_per_receipt(feed: DataFrame) -> DataFrame:
     return best.select("receipt_no", "_m.*")
 
 
-def parse_feed(messages: DataFrame) -> DataFrame:
-    """Typed feed visit columns from raw messages (receipt_no, event_id, received_at kept)."""
+def parse_feed(messages: DataFrame, *kept: str) -> DataFrame:
+    """Typed feed visit columns from raw messages (receipt_no, event_id, received_at and `kept` stay as they are)."""
     return messages.select(
         "receipt_no",
         "event_id",
         *typed_visit_fields("userID", "placeID", "restRating", "foodRating", "serviceRating",
                             "salesAmount", "visitDate"),
-        "received_at",
+        "received_at", *kept,
     )
 
 

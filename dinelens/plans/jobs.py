@@ -192,12 +192,16 @@ def recommend_all_users_job(spark: SparkSession, visits_path: str, users_path: s
                             out_path: str, n: int = 10, unvisited: bool = False) -> None:
     """Top-n recommendations per cuisine for every current diner, partitioned by userId.
 
-    The whole output is replaced (static overwrite), so a diner whose result is
-    now empty keeps no stale rows.
+    The whole output is replaced (static overwrite).  A diner without any
+    recommendation gets an empty folder; that takes a diner who knows every place of the cuisine.
     """
     visits, latest, pc = _model(spark, visits_path, users_path, places_path)
     report = recommend.recommend_all_users(visits, latest, pc, n, unvisited)
     tables.write_partitioned_sorted(report, out_path, "userId", _rec_order())
+    written = spark.read.schema("userId string").json(out_path)
+    for row in latest.select("userId").join(written, "userId", "left_anti").toLocalIterator():
+        folder, fs = tables.hadoop_fs(spark, tables.partition_folder(spark, out_path, "userId", row["userId"]))
+        fs.mkdirs(folder)
 
 
 # --- request log ----------------------------------------------------------------

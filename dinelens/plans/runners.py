@@ -300,9 +300,9 @@ def stream_ingest_visit_feed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_sales_by_place_cuisine(spark: SparkSession, root: str) -> DataFrame:
-    stream = feed_jobs.ReceiptStream(spark, table_path(root, "visit_feed"), new_work_dir(spark, "feed-sales"))
+    stream = feed_jobs.RunningSales(spark, table_path(root, "visit_feed"), new_work_dir(spark, "feed-sales"))
     stream.run()
-    return feed_jobs.running_sales_by_place_cuisine(stream.current(), Landing(spark, root).place_cuisines())
+    return stream.by_cuisine(Landing(spark, root).place_cuisines())
 
 
 def _daily(spark: SparkSession, root: str, name: str, report) -> DataFrame:

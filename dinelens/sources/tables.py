@@ -137,7 +137,8 @@ def write_partition_folder(df: DataFrame, base: str, key: str, value: str, order
     Other folders under `base` are left alone; the key is not repeated in the records.
     """
     target = partition_folder(df.sparkSession, base, key, value)
-    df.drop(key).repartition(1).sortWithinPartitions(*order).write.mode("overwrite").format(fmt).save(target)
+    rows = df.drop(key).repartition(1)
+    (rows.sortWithinPartitions(*order) if order else rows).write.mode("overwrite").format(fmt).save(target)
 
 
 def read_key_folder(spark: SparkSession, base: str, schema: T.StructType, key: str, value: str | None) -> DataFrame:

@@ -125,3 +125,21 @@ def test_profile_merges_are_order_free_and_replay_safe(spark, small, scratch):
     jobs.merge_user_history_job(spark, second, history_path)
     history = jobs.merge_user_history_job(spark, second, history_path)
     assert rows(history) == rows(profiles.user_profile_history(land.users()))
+
+
+def test_a_diner_without_recommendations_has_an_empty_folder(spark, scratch):
+    from pyspark.sql import functions as F
+    from dinelens.sources import documents
+    # Made-up diners: U1 has been to the only Thai place, U2 has not.
+    details = [("p1", "2", "1", "1", "10", "2023-03-01T12:00:00Z")]
+    rows = [(user, *[None] * len(documents.PROFILE_FIELDS), ["thai"], None, visits, None)
+            for user, visits in (("U1", details), ("U2", None))]
+    spark.createDataFrame(rows, documents.DINER_DOCUMENT_SCHEMA).withColumn("landed_at", F.current_timestamp()).write.parquet(
+        f"{scratch}/d")
+    spark.createDataFrame([("p1", ["thai"], None, None, None, None)], documents.PLACE_DOCUMENT_SCHEMA).write.parquet(f"{scratch}/p")
+    jobs.ingest_user_documents_job(spark, f"{scratch}/d", f"{scratch}/visits", f"{scratch}/users", fmt="parquet")
+    jobs.ingest_place_documents_job(spark, f"{scratch}/p", f"{scratch}/places", fmt="parquet")
+    jobs.recommend_all_users_job(spark, f"{scratch}/visits", f"{scratch}/users", f"{scratch}/places", f"{scratch}/out",
+                                 unvisited=True)
+    assert os.listdir(f"{scratch}/out/userId=U1") == []
+    assert _json_lines(f"{scratch}/out/userId=U2") == [{"placeId": "p1", "cuisines": "thai", "restRating": 2}]
