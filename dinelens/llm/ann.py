@@ -171,20 +171,42 @@ def nearest_neighbours(table: DataFrame, is_query, k: int = 20, recall: float =
 
     def walk(batches):
         for b in batches:
-            out: tuple[list, list] = ([], [])
+            out: tuple[list, list, list] = ([], [], [])
             for row, query in enumerate(_matrix(b.column(1)) if b.num_rows else ()):
                 seen = 0
                 for n, leaf in enumerate(shared.value.visit(query)):
                     if n >= visits and seen > k:
                         break
+                    # Each round opens about four times as many leaves as those before it.
+                    for column, value in zip(out, (row, leaf, 0 if seen <= k else n.bit_length() // 2 + 1)):
+                        column.append(value)
                     seen += held.get(leaf, 0)
-                    out[0].append(row)
-                    out[1].append(leaf)
             rows = pa.array(out[0], pa.int64())
-            yield pa.RecordBatch.from_arrays([b.column(0).take(rows), b.column(1).take(rows),
-                                              pa.array(out[1], pa.int32())], names=["class", "v", "leaf"])
+            yield pa.RecordBatch.from_arrays([b.column(0).take(rows), b.column(1).take(rows), pa.array(out[1], pa.int32()),
+                                              pa.array(out[2], pa.int32())], names=["class", "v", "leaf", "round"])
+
+    calls = stage(queries.mapInArrow(walk, "class long, v array<float>, leaf int, round int"), "leaf-visits")
+    # The closest leaves hold k + 1 rows for each query; later ones only return what beats the rows found so far.
+    best = None
+    for turn in range((calls.agg(F.max("round")).first()[0] or 0) + 1):
+        asked = calls.where(F.col("round") == turn)
+        if best is None:
+            found = _search(filed, asked.withColumn("least", F.lit(float("-inf"))), k + 1)
+        else:
+            least = best.groupBy(F.col("query").alias("class")).agg(
+                F.when(F.count(F.lit(1)) > k, F.min("score")).otherwise(F.lit(float("-inf"))).alias("least"))
+            found = best.unionByName(_search(filed, asked.join(least, "class"), k + 1))
+        best = stage(_ranked(found, "query", "class", k + 1).drop("rank"), "neighbours-so-far")
+    named = best.join(filed.select("class", "ids"), "class").select(
+        F.col("query"), F.explode("ids").alias("vec_id"), "score")
+    per_class = _ranked(named, "query", "vec_id", k + 1).drop("rank")
+    pairs = asking.withColumnsRenamed({"id": "query_id", "class": "query"}).join(per_class, "query").where(
+        "query_id != vec_id").select("query_id", "vec_id", "score")
+    return _ranked(pairs, "query_id", "vec_id", k).select("query_id", "rank", "vec_id", "score")
+
 
-    calls = stage(queries.mapInArrow(walk, "class long, v array<float>, leaf int"), "leaf-visits")
+def _search(filed: DataFrame, calls: DataFrame, k: int) -> DataFrame:
+    """For each call (class, v, leaf, least) the k best rows of its leaf that score at least `least`."""
     # One row per leaf, at most max_leaves or a little more.
     load = F.broadcast(filed.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("row_blocks"))
                        .join(calls.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int")
@@ -202,24 +224,22 @@ def nearest_neighbours(table: DataFrame, is_query, k: int = 20, recall: float =
         if left.num_rows and right.num_rows:
             ids = right["class"].to_numpy()
             rows_ = _matrix(right["v"].combine_chunks())
-            asks_, who = _matrix(left["v"].combine_chunks()), left["class"].to_numpy()
+            asks_, who, least = _matrix(left["v"].combine_chunks()), left["class"].to_numpy(), left["least"].to_numpy()
             for at in range(0, len(who), 512):
                 scores = asks_[at:at + 512] @ rows_.T
-                i, j = _top(scores, ids, k + 1)
+                # A hair below the bound, so that rounding can't hide a tie.
+                some = np.flatnonzero(scores.max(axis=1) >= least[at:at + 512] - 1e-9)
+                i, j = _top(scores[some], ids, k)
+                i = some[i]
+                good = scores[i, j] >= least[at + i] - 1e-9
+                i, j = i[good], j[good]
                 out.append(pa.table({"query": who[at + i], "class": ids[j], "score": scores[i, j]}))
         return pa.concat_tables(out) if out else pa.table({"query": pa.array([], pa.int64()), "class": pa.array(
             [], pa.int64()), "score": pa.array([], pa.float64())})
 
-    found = asks.select("class", "v", "leaf", "a", "b").groupBy("leaf", "a", "b").cogroup(
+    return asks.select("class", "v", "leaf", "least", "a", "b").groupBy("leaf", "a", "b").cogroup(
         rows.select("class", "v", "leaf", "a", "b").groupBy("leaf", "a", "b")).applyInArrow(
         score, "query long, class long, score double")
-    best = _ranked(found, "query", "class", k + 1).drop("rank")
-    named = best.join(filed.select("class", "ids"), "class").select(
-        F.col("query"), F.explode("ids").alias("vec_id"), "score")
-    per_class = _ranked(named, "query", "vec_id", k + 1).drop("rank")
-    pairs = asking.withColumnsRenamed({"id": "query_id", "class": "query"}).join(per_class, "query").where(
-        "query_id != vec_id").select("query_id", "vec_id", "score")
-    return _ranked(pairs, "query_id", "vec_id", k).select("query_id", "rank", "vec_id", "score")
 
 
 def _ranked(df: DataFrame, by: str, ties: str, k: int) -> DataFrame:
