@@ -62,8 +62,6 @@ def write_tables_by_key_job(spark: SparkSession, diner_path: str, place_path: st
     """Store visits and users in one folder per diner and places in one per restaurant, replacing earlier tables.
 
     `tables.read_key_folder` then reads one diner's rows without listing the others'.
-    Rows are dealt out by key first, so a key has few files; a key with very many rows
-    is split over several tasks and files.
     """
     checks.check_documents(spark, diner_path, "diner_documents", fmt)
     checks.check_documents(spark, place_path, "place_documents", fmt)
@@ -71,7 +69,7 @@ def write_tables_by_key_job(spark: SparkSession, diner_path: str, place_path: st
     places = documents.read_documents(spark, place_path, documents.PLACE_DOCUMENT_SCHEMA, fmt)
     for name, key, rows in (("visits", "userId", ingest.visits(diners)), ("users", "userId", ingest.users(diners)),
                             ("places", "placeId", ingest.places(places))):
-        tables.write_table(rows, f"{out_path.rstrip('/')}/{name}", partition_by=(key,))
+        tables.write_key_folders(rows, f"{out_path.rstrip('/')}/{name}", key)
 
 
 def count_tables_by_key(spark: SparkSession, out_path: str) -> DataFrame:

@@ -9,6 +9,7 @@ partitions a job wrote (dynamic partition overwrite).
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dinelens.sources.documents import OPEN_HOURS_STRUCT
@@ -116,6 +117,25 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: tu
     writer.save(path)
 
 
+#: Rows of one key that one task writes.
+KEY_ROWS = 1_000_000
+
+
+def write_key_folders(df: DataFrame, path: str, key: str, key_rows: int = KEY_ROWS) -> None:
+    """Replace a Parquet table that has one folder per value of `key`.
+
+    With very many keys the number of files costs more than their bytes, so keys are dealt
+    out evenly over all tasks, however small they are.  A key with more than
+    `key_rows` rows is split over several tasks and files.
+    """
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    # At most one key per `key_rows` rows of the table.
+    busy = F.broadcast(df.groupBy(F.col(key).alias("_key")).agg(F.ceil(F.count(F.lit(1)) / key_rows).alias("_parts")).where("_parts > 1"))
+    part = F.pmod(F.spark_partition_id(), F.coalesce("_parts", F.lit(1))).alias("_part")
+    dealt = df.join(busy, F.col(key).eqNullSafe(F.col("_key")), "left").select(*df.columns, part).repartition(tasks, key, "_part")
+    dealt.drop("_part").write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(key).parquet(path)
+
+
 def write_sorted_single_file(df: DataFrame, path: str, order: list[Column], fmt: str = "json") -> None:
     """Replace a report with one file whose rows follow `order` (for small reports only)."""
     df.repartition(1).sortWithinPartitions(*order).write.mode("overwrite").format(fmt).save(path)

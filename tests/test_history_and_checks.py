@@ -103,14 +103,22 @@ def test_each_id_has_its_own_folder_and_reads_back_exactly(spark, scratch):
 
 def test_a_report_on_one_diner_reads_only_that_folder(spark, scratch):
     base = f"{scratch}/visits"
-    tables.write_table(ingest.visits(diners(spark, *(diner(f"U{i}", [visit()] * 3) for i in range(9)))), base,
-                       partition_by=("userId",))
+    tables.write_key_folders(ingest.visits(diners(spark, *(diner(f"U{i}", [visit()] * 3) for i in range(9)))), base, "userId")
     own = tables.read_key_folder(spark, base, tables.VISITS_SCHEMA, "userId", "U3")
     assert [(r.userId, r.visits) for r in quality.user_visit_summary(own).collect()] == [("U3", 3)]
     assert own.inputFiles() and all("/userId=U3/" in f for f in own.inputFiles())
     assert tables.read_key_folder(spark, base, tables.VISITS_SCHEMA, "userId", "U99").count() == 0
 
 
+def test_a_busy_key_is_split_over_files(spark, scratch):
+    rows = ingest.visits(diners(spark, *(diner(u, [visit()] * 5) for u in ["U1", None] * 20 + ["U2"]))).repartition(8)
+    tables.write_key_folders(rows, f"{scratch}/visits", "userId", key_rows=30)
+    files = {u: len([f for f in os.listdir(f"{scratch}/visits/userId={u}") if f.endswith(".parquet")])
+             for u in ("U1", "U2", "__HIVE_DEFAULT_PARTITION__")}
+    assert files["U1"] > 1 and files["__HIVE_DEFAULT_PARTITION__"] > 1 and files["U2"] == 1
+    assert tables.read_visits(spark, f"{scratch}/visits").count() == 205
+
+
 def test_rejected_documents_leave_the_curated_tables(spark, scratch):
     diners(spark, diner("U1", [visit(), visit(place=None)]), diner(None, [visit()] * 4)).write.parquet(f"{scratch}/d")
     places(spark, ("p1", ["x"], None), (None, ["y"], None)).write.parquet(f"{scratch}/p")
