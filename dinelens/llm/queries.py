@@ -99,7 +99,7 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """Every document's log10 probability under a language model learned from nine of ten folds."""
     held_out = fold("doc_id", 10) == 0
     scored = lm_scoring.score_texts(read_table(spark, root, "documents").select("doc_id", "text"), ~held_out)
-    return scored.withColumn("held_out", held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), *(c for c in scored.columns if c not in ("doc_id", "text")))
 
 
 def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
