@@ -137,7 +137,7 @@ def plain_alignment(text, a, b, a_bytes, b_bytes):
     ends = [np.cumsum([len(t[i]) for i in ids]).tolist() for ids, t in ((a, a_bytes), (b, b_bytes))]
     groups, links, i, j = [], Counter(), 0, 0
     for end in sorted(set(ends[0]) & set(ends[1])):
-        k, m = ends[0].index(end) + 1, ends[1].index(end) + 1
+        k, m = ends[0].index(end, i) + 1, ends[1].index(end, j) + 1
         groups.append(",".join(map(str, a[i:k])) + "|" + ",".join(map(str, b[j:m])))
         links.update((x, y) for x in a[i:k] for y in b[j:m])
         i, j = k, m
