@@ -16,6 +16,7 @@ import uuid
 import zlib
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CACHED_WORDS = 600_000
+CACHED_WORDS = 1_500_000  # about 200 bytes each
 NO_DOC_ID = np.iinfo(np.int64).min
 WORDS_AT_ONCE = 4096
 BYTE_SPACE = "Ġ"  # how byte-level vocabularies write a space
@@ -73,22 +74,27 @@ class WordEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of whole texts, as bytes; equal to encoding each text in one piece."""
-        known = self.known
         split = [t.split(" ") if t else [""] for t in texts]
-        wanted = set().union(*(words[1:] for words in split))
-        fresh = wanted.difference(known)
-        if len(known) + len(fresh) > CACHED_WORDS:
-            known.clear()
-            fresh = wanted
+        heads = [words.pop(0) for words in split]
+        flat = list(chain.from_iterable(split))
+        found = list(map(self.known.get, flat))
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        fresh = {flat[i] for i in missing}
         # The tokenizer treats a run of white space as one, so a text can't be cut inside it.
         uncut = {w for w in fresh if not w or w[0].isspace() or w[-1].isspace()}
         words = list(fresh - uncut)
-        known.update(zip(words, self._word_ids(words)))
-        whole = [i for i, words in enumerate(split) if words[0][-1:].isspace() or uncut and not uncut.isdisjoint(words[1:])]
-        heads = [words[0] for words in split]
-        for i in whole:
-            heads[i], split[i] = texts[i], [""]
-        return [head + b"".join(map(known.__getitem__, words[1:])) for head, words in zip(self._ids(heads), split)]
+        encoded = dict(zip(words, self._word_ids(words)))
+        for i in missing:
+            found[i] = encoded.get(flat[i], b"")
+        if len(self.known) + len(encoded) > CACHED_WORDS:
+            self.known.clear()
+        self.known.update(encoded)
+        ends = list(accumulate(map(len, split), initial=0))
+        bodies = [b"".join(found[a:b]) for a, b in pairwise(ends)]
+        for i, words in enumerate(split):
+            if heads[i][-1:].isspace() or uncut and not uncut.isdisjoint(words):
+                heads[i], bodies[i] = texts[i], b""
+        return [head + body for head, body in zip(self._ids(heads), bodies)]
 
 
 def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int = 0) -> None:
