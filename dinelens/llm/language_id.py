@@ -48,14 +48,17 @@ def learn_dictionaries(labelled: DataFrame, text: str = "text", lang: str = "lan
                        dictionary_bytes: int = 250_000) -> dict[str, Dictionary]:
     """One raw-content dictionary per language, from at most `sample_rows` different labelled texts each.
 
-    Each sampled text gives its first `chars_per_row` characters.  Texts are drawn
-    by hash, so the sample spreads over the table and a rerun draws the same.  A
+    Each sampled text gives `chars_per_row` characters from a place drawn by its hash,
+    so openings that many texts share don't fill the dictionary.  Texts are drawn by
+    hash too: the sample spreads over the table and a rerun draws the same.  A
     language with little text gets a short dictionary; the others keep theirs of up
     to `dictionary_bytes`.  Dictionaries come in order of their language's frequency.
     """
-    start = F.lower(F.substring(text, 1, chars_per_row))
+    places = F.greatest(F.length(text) - chars_per_row, F.lit(0)) + 1
+    place = (F.pmod(F.xxhash64(text), places) + 1).cast("int")
     rows = labelled.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}")).select(
-        F.col(lang).alias("lang"), start.alias("text"), F.xxhash64(start).alias("drawn"))
+        F.col(lang).alias("lang"), F.lower(F.substr(F.col(text), place, F.lit(chars_per_row))).alias("text"),
+        F.xxhash64(text).alias("drawn"))
     counts = {r[0]: (r[1], r[2]) for r in rows.groupBy("lang").agg(
         F.count(F.lit(1)), F.approx_count_distinct("drawn")).collect()}
     if not counts:
