@@ -2,8 +2,9 @@
 
 A rule is a condition over the text measures.  Rules are tried one after the
 other and a text leaves at the first that rejects it, so order decides the cost.
-The order comes from a sample: each rule's share of rejections divided by its
-measured time.  Every order gives the same verdicts.
+The order comes from a sample of whole texts: each rule's share of rejections
+divided by its measured time, that of the measures it needs included.  Every order
+gives the same verdicts.
 """
 
 from __future__ import annotations
@@ -83,27 +84,45 @@ def default_rules(text: str = "text") -> dict[str, Column]:
     }
 
 
-def order_rules(measured: DataFrame, rules: dict[str, Column], sample_rows: int = 2000) -> list[str]:
-    """Rule names by rejections per second on a sample of about `sample_rows` rows, best first."""
-    total = measured.count()
+def order_rules(docs: DataFrame, rules: dict[str, Column], text: str = "text", sample_rows: int = 2000) -> list[str]:
+    """Rule names by rejections per second on a sample of about `sample_rows` texts, best first.
+
+    Each rule runs on the sampled texts themselves and takes only the measures it
+    needs.  The time of a plain pass over the sample is subtracted.
+    """
+    total = docs.count()
     if not total:
         return sorted(rules)
-    sample = stage(measured.sample(min(1.0, sample_rows / total), seed=7), "rule-sample")
-    sample.agg(F.count(F.lit(1))).first()
+    sample = stage(docs.select(text).sample(min(1.0, sample_rows / total), seed=7), "rule-sample")
+    measured = measure_texts(sample, text)
+
+    def run(condition: Column) -> tuple[int, float]:
+        begun = time.perf_counter()
+        rejected = measured.agg(F.count_if(condition)).first()[0]
+        return rejected, time.perf_counter() - begun
+
+    pass_over = F.length(text) < 0
+    run(pass_over)  # the first job also pays for opening the files
+    plain = run(pass_over)[1]
     gain = {}
     for name in sorted(rules):
-        begun = time.perf_counter()
-        rejected = sample.agg(F.count_if(rules[name])).first()[0]
-        gain[name] = (rejected + 0.5) / (time.perf_counter() - begun)
+        rejected, seconds = run(rules[name])
+        gain[name] = (rejected + 0.5) / max(seconds - plain, 0.001)
     return sorted(rules, key=lambda r: (-gain[r], r))
 
 
-def apply_rules(measured: DataFrame, rules: dict[str, Column], order: list[str]) -> DataFrame:
+def apply_rules(measured: DataFrame, rules: dict[str, Column], order: list[str],
+                settled: Column | None = None) -> DataFrame:
     """`measured` plus rejected_by: the first rule in `order` that rejects the text, or NULL if it stays.
 
-    Later conditions are not evaluated once one has rejected a text.
+    Later conditions are not evaluated once one has rejected a text, and none is
+    where `settled` holds: these texts get NULL.  A condition that is NULL doesn't
+    reject.  NULL and empty texts have all measures at zero, so no default rule
+    rejects them.
     """
     verdict = F.lit(None).cast("string")
     for name in reversed(order):
         verdict = F.when(rules[name], F.lit(name)).otherwise(verdict)
+    if settled is not None:
+        verdict = F.when(settled, F.lit(None)).otherwise(verdict)
     return measured.withColumn("rejected_by", verdict)

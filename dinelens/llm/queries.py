@@ -48,10 +48,11 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Text measures of every document and whether it passes the length, repetition and quality rules."""
-    measured = quality_rules.measure_texts(read_table(spark, root, "documents").select("doc_id", "text"))
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
     rules = quality_rules.default_rules()
     base_failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    judged = quality_rules.apply_rules(measured, rules, quality_rules.order_rules(measured, rules))
+    judged = quality_rules.apply_rules(
+        quality_rules.measure_texts(docs), rules, quality_rules.order_rules(docs, rules), settled=base_failed)
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          base_failed.alias("base_failed"),
                          (~base_failed & F.col("rejected_by").isNull()).alias("kept"))
