@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from dinelens.functions.parsing import decimal_number, whole_number
 from dinelens.functions.times import epoch_seconds, timestamp_utc_date
 from dinelens.operators.ingest import epoch_sql, with_base
+from dinelens.operators.sales import exact_sum, sales_by_place_cuisine
 
 
 def quarantine_bad_visits(raw_visits: DataFrame, place_documents: DataFrame) -> DataFrame:
@@ -161,6 +162,24 @@ def cuisine_name_variants(place_documents: DataFrame, diner_documents: DataFrame
     )
 
 
+def cuisine_sales_by_canonical_name(visits: DataFrame, place_cuisines: DataFrame) -> DataFrame:
+    """Sales per restaurant and canonical cuisine name, and the part that the main spelling misses.
+
+    The main spelling of a name is the one that place documents use most.  `hiddenSales` is
+    what a report on that spelling alone leaves out.
+    """
+    spellings = place_cuisines.where(F.col("cuisines").isNotNull()).groupBy("cuisines").agg(
+        F.count(F.lit(1)).alias("_uses")).withColumn("canonical", canonical_cuisine("cuisines"))
+    main = spellings.groupBy("canonical").agg(
+        F.min(F.struct(-F.col("_uses"), "cuisines")).getField("cuisines").alias("_main"))
+    names = spellings.join(main, "canonical").select("cuisines", "canonical", "_main")
+    named = sales_by_place_cuisine(visits, place_cuisines).join(names, "cuisines", "left").withColumn(
+        "_hidden", F.when(F.col("cuisines") != F.col("_main"), F.col("totalSales")))
+    return named.groupBy("placeId", "canonical").agg(
+        exact_sum("totalSales").alias("totalSales"), F.sum("visits").alias("visits"),
+        F.coalesce(exact_sum("_hidden"), F.lit(0.0)).alias("hiddenSales"))
+
+
 # Reference SQL (DuckDB).
 _RAW_VISITS = "SELECT userID AS userId, unnest(placeInteractionDetails, recursive := true) FROM diner_documents"
 
@@ -240,3 +259,15 @@ CUISINE_NAME_VARIANTS_SQL = (
     "SELECT cuisine, canonical, placeUses, dinerUses FROM g WHERE canonical IN "
     "(SELECT canonical FROM g GROUP BY canonical HAVING count(*) >= 2)"
 )
+
+CUISINE_SALES_BY_CANONICAL_NAME_SQL = with_base(
+    "SELECT placeId, canonical, sum(totalSales) AS totalSales, sum(visits)::BIGINT AS visits, "
+    "coalesce(sum(totalSales) FILTER (cuisines <> main), 0) AS hiddenSales FROM ("
+    "SELECT v.placeId, p.cuisines, sum(v.salesAmount) AS totalSales, count(*) AS visits FROM visits v "
+    "JOIN place_cuisines p ON p.placeId = v.placeId GROUP BY ALL) LEFT JOIN named USING (cuisines) GROUP BY placeId, canonical",
+    extra_ctes=(
+        "named AS (SELECT cuisines, canonical, first_value(cuisines) OVER (PARTITION BY canonical ORDER BY n DESC, cuisines) AS main "
+        "FROM (SELECT cuisines, lower(nfc_normalize(regexp_replace(cuisines, '^\\s+|\\s+$', '', 'g'))) AS canonical, count(*) AS n "
+        "FROM place_cuisines WHERE cuisines IS NOT NULL GROUP BY ALL))"
+    ),
+)

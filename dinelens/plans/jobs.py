@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dinelens.functions.times import as_date
-from dinelens.operators import cadence, feed, ingest, profiles, quality, recommend, requests, sales
+from dinelens.operators import cadence, feed, forget, ingest, profiles, quality, recommend, requests, sales
+from dinelens.session import stage
 from dinelens.sources import checks, documents, tables
 
 
@@ -246,6 +247,72 @@ def serve_report_requests_job(spark: SparkSession, requests_path: str, visits_pa
     return checked
 
 
+# --- the day's whole work ---------------------------------------------------------
+
+def daily_report_run_job(spark: SparkSession, diner_path: str, place_path: str, out_path: str, day=None,
+                         n: int | None = 10, fmt: str = "parquet") -> DataFrame:
+    """Check and ingest all documents, write the five reports of `day`, and return the counts of what was written.
+
+    All outputs go to a new version folder that becomes the current one only after the last of them
+    is complete.  If anything fails, readers of `VersionedTable(spark, out_path).current_path()` keep
+    the whole earlier run.
+    """
+    _require(day=day, n=n)
+    day = _date_param("day", day)
+    runs = VersionedTable(spark, out_path)
+    run = runs.next_path()
+    users, visits, places = (f"{run}/{name}" for name in ("users", "visits", "places"))
+    report = {kind: f"{run}/reports/{folder}" for kind, folder in REPORT_FOLDERS.items()}
+    ingest_place_documents_job(spark, place_path, places, fmt)
+    ingest_user_documents_job(spark, diner_path, visits, users, fmt)
+    top_places_job(spark, visits, places, report["top3PlaceByCuisine"], day, day, 3)
+    top_places_job(spark, visits, places, report["topNPlaceByCuisine"], day, day, n)
+    avg_hours_job(spark, visits, report["averageUserVisit"], day)
+    recommend_all_users_job(spark, visits, users, places, report["placeRecommended"])
+    recommend_all_users_job(spark, visits, users, places, report["placeNotVisited"], unvisited=True)
+    runs.finish(run)
+    return count_daily_outputs(spark, run)
+
+
+def count_daily_outputs(spark: SparkSession, run_path: str) -> DataFrame:
+    """Rows, distinct diners and distinct restaurants of each output of one daily run, read back from its files."""
+    top = "placeId string, cuisines string, totalSales double"
+    stored = {
+        "users": tables.read_users(spark, f"{run_path}/users"),
+        "visits": tables.read_visits(spark, f"{run_path}/visits"),
+        "places": tables.read_places(spark, f"{run_path}/places"),
+    }
+    for kind, folder in REPORT_FOLDERS.items():
+        schema = {"averageUserVisit": "userId string, avgTimeBtwnVisitsInHours double",
+                  "placeRecommended": tables.RECOMMENDATIONS_SCHEMA,
+                  "placeNotVisited": tables.RECOMMENDATIONS_SCHEMA}.get(kind, top)
+        stored[kind] = spark.read.schema(schema).json(f"{run_path}/reports/{folder}")
+    counted = None
+    for name, rows in stored.items():
+        ids = [(F.count_distinct(key) if key in rows.columns else F.lit(None).cast("long")).alias(alias)
+               for key, alias in (("userId", "diners"), ("placeId", "places"))]
+        part = rows.agg(F.count(F.lit(1)).alias("rowCount"), *ids).select(
+            F.lit(name).alias("output"), "rowCount", "diners", "places")
+        counted = part if counted is None else counted.unionByName(part)
+    return counted
+
+
+# --- removal of personal data --------------------------------------------------------
+
+def forget_inactive_diners_job(spark: SparkSession, in_root: str, out_root: str, day=None) -> DataFrame:
+    """Write copies of the four tables that name diners, without those inactive since `day`, and return who they were.
+
+    The copies lie under `out_root` with the names they have under `in_root`, which stays as it is.
+    """
+    _require(day=day)
+    day = _date_param("day", day)
+    land = {name: documents.read_table(spark, in_root, name) for name in forget.ID_COLUMNS}
+    found = stage(forget.inactive_diners(land, day), "inactive-diners")
+    for name, rows in land.items():
+        tables.write_table(forget.without_diners(rows, name, found), documents.table_path(out_root, name))
+    return found
+
+
 # --- receipt-keyed feed table -------------------------------------------------------
 
 class VersionedTable:
@@ -281,12 +348,20 @@ class VersionedTable:
         current = self.current_path()
         return None if current is None else tables.read_parquet(self.spark, current, schema)
 
-    def write(self, df: DataFrame, partition_by: tuple[str, ...] = ()) -> str:
+    def next_path(self) -> str:
         versions = self._versions()
-        target = f"{self.path}/version={(versions[-1][0] + 1 if versions else 1):010d}"
+        return f"{self.path}/version={(versions[-1][0] + 1 if versions else 1):010d}"
+
+    def write(self, df: DataFrame, partition_by: tuple[str, ...] = ()) -> str:
+        target = self.next_path()
         tables.write_table(df, target, partition_by=partition_by)
         return target
 
+    def finish(self, target: str) -> None:
+        """Make a version that holds several outputs in folders of their own the current one."""
+        marker, fs = tables.hadoop_fs(self.spark, f"{target}/_SUCCESS")
+        fs.create(marker).close()
+
 
 def merge_visit_feed_job(spark: SparkSession, feed_path: str, table_path: str) -> DataFrame:
     """Upsert feed messages into the receipt-keyed visits table (Parquet by visitedDate).

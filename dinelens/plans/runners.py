@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from dinelens.functions.times import epoch_seconds
 from dinelens.operators import (
-    affinity, approx, cadence, evaluate, feed, graph, hours, ingest, learn, profiles, quality, recommend, requests,
-    retention, sales, unified,
+    affinity, approx, as_of, cadence, evaluate, fair_ratings, feed, graph, hours, ingest, learn, profiles, quality, recommend,
+    repair, requests, restated, retention, sales, unified,
 )
 from dinelens.plans import jobs
 from dinelens.plans.incremental import IncrementalDocumentIngest, landing_bounds
@@ -36,6 +36,11 @@ OPEN_MINUTE = 20 * 60
 SAMPLE_SEED = 42
 BACKTEST_DAY = "2023-04-01"
 BACKTEST_N = 10
+RESTATED_CUTOFF = "2023-04-01"
+REPORT_DAY = "2023-04-01"
+REPORT_N = 10
+ACTIVE_SINCE = "2023-04-10"
+RATING_WEIGHT = 5.0
 
 
 def ingest_user_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -420,3 +425,35 @@ def audit_saved_recommendations(spark: SparkSession, root: str) -> DataFrame:
 def request_latency_report(spark: SparkSession, root: str) -> DataFrame:
     land = Landing(spark, root)
     return requests.request_latency_report(land.report_requests, land.visits())
+
+
+def visits_with_profiles_as_of(spark: SparkSession, root: str) -> DataFrame:
+    land = Landing(spark, root)
+    return as_of.visits_with_profiles_as_of(land.visit_feed, land.users(), land.places())
+
+
+def repair_visit_times(spark: SparkSession, root: str) -> DataFrame:
+    return repair.repair_visit_times(Landing(spark, root).visits())
+
+
+def restated_daily_leaderboards(spark: SparkSession, root: str, cutoff: str = RESTATED_CUTOFF) -> DataFrame:
+    land = Landing(spark, root)
+    return restated.restated_daily_leaderboards(land.diner_documents, land.place_documents, cutoff)
+
+
+def cuisine_sales_by_canonical_name(spark: SparkSession, root: str) -> DataFrame:
+    land = Landing(spark, root)
+    return quality.cuisine_sales_by_canonical_name(land.visits(), land.place_cuisines())
+
+
+def daily_report_run(spark: SparkSession, root: str, day: str = REPORT_DAY, n: int = REPORT_N) -> DataFrame:
+    return jobs.daily_report_run_job(spark, table_path(root, "diner_documents"), table_path(root, "place_documents"),
+                                     new_work_dir(spark, "daily-run"), day, n)
+
+
+def forget_inactive_diners(spark: SparkSession, root: str, day: str = ACTIVE_SINCE) -> DataFrame:
+    return jobs.forget_inactive_diners_job(spark, root, new_work_dir(spark, "without-inactive"), day)
+
+
+def fair_place_ratings(spark: SparkSession, root: str, w: float = RATING_WEIGHT) -> DataFrame:
+    return fair_ratings.fair_place_ratings(Landing(spark, root).feed_visits(), w)
