@@ -116,6 +116,13 @@ def test_collaborative_recommendations_skip_visited(spark, land):
     assert recs.groupBy("userId").count().where("count > 5").count() == 0
 
 
+def test_diners_with_many_visits_are_scored_like_the_others(spark, land):
+    visits, cuisines = land.visits().cache(), land.place_cuisines()
+    few, many = ({(r["userId"], r["rank"]): (r["placeId"], r["score"]) for r in learn.collaborative_place_recommendations(
+        visits, cuisines, k=5, heavy_visits=bound).collect()} for bound in (0, 1000))
+    assert few == many and few
+
+
 def test_taste_clusters_separate_opposite_diners(spark):
     users = spark.createDataFrame(
         [(f"u{i}", ["Thai"] if i % 2 else ["Pizza"], "low" if i % 2 else "high") for i in range(20)],

@@ -143,3 +143,38 @@ def test_a_diner_without_recommendations_has_an_empty_folder(spark, scratch):
                                  unvisited=True)
     assert os.listdir(f"{scratch}/out/userId=U1") == []
     assert _json_lines(f"{scratch}/out/userId=U2") == [{"placeId": "p1", "cuisines": "thai", "restRating": 2}]
+
+
+def _same(stored, direct):
+    columns = direct.columns
+    assert sorted(map(tuple, stored.select(*columns).collect()), key=str) == sorted(map(tuple, direct.collect()), key=str)
+
+
+def test_all_day_reports_have_a_folder_per_day(spark, small, curated, scratch):
+    from dinelens.plans import runners
+    jobs.avg_hours_all_days_job(spark, f"{curated}/visits", f"{scratch}/gaps")
+    gaps = runners.avg_hours_between_visits_all_days(spark, small)
+    _same(spark.read.schema(gaps.schema).json(f"{scratch}/gaps"), gaps)
+    jobs.daily_top_places_job(spark, f"{curated}/visits", f"{curated}/places", f"{scratch}/top")
+    top = runners.daily_top_places_by_cuisine(spark, small)
+    _same(spark.read.schema(top.schema).parquet(f"{scratch}/top"), top)
+    days = {f"visitedDate={r.visitedDate}" for r in top.select("visitedDate").distinct().collect()}
+    assert days == {d for d in os.listdir(f"{scratch}/top") if "=" in d}
+
+
+def test_bad_visits_get_a_table_of_their_own(spark, small, scratch):
+    from dinelens.plans import runners
+    jobs.quarantine_bad_visits_job(spark, f"{small}/diner_documents.parquet", f"{small}/place_documents.parquet", f"{scratch}/bad")
+    _same(spark.read.parquet(f"{scratch}/bad"), runners.quarantine_bad_visits(spark, small))
+
+
+def test_place_merges_are_order_free_and_replay_safe(spark, small, scratch):
+    from pyspark.sql import functions as F
+    from dinelens.operators import profiles
+    land = Landing(spark, small)
+    later = F.pmod(F.unix_micros("landed_at"), F.lit(2)) == 1
+    for batch in (land.place_documents.where(later), land.place_documents.where(~later), land.place_documents.where(later)):
+        latest = jobs.merge_latest_places_job(spark, batch, f"{scratch}/places")
+        history = jobs.merge_place_history_job(spark, batch, f"{scratch}/history")
+    _same(latest, land.latest_places())
+    _same(history, profiles.place_document_history(land.places()))
