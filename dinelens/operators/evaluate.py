@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dinelens.functions.times import as_date
 from dinelens.operators.ingest import VISITS_SQL, with_base
-from dinelens.operators.recommend import _REC_CTES, first_favorite_cuisine, place_rating_catalog, recommend
+from dinelens.operators.recommend import _REC_CTES, first_favorite_cuisine, place_rating_catalog, recommendation_lists
 
 STORED_ROW = ("userId", "placeId", "cuisines", "restRating")
 
@@ -54,11 +54,14 @@ def backtest_recommendations(visits: DataFrame, latest_users: DataFrame, place_c
     known = past.select("userId", "placeId").distinct()
     new = visits.where((F.col("visitedDate") >= day) & F.col("userId").isNotNull() & F.col("placeId").isNotNull()).select(
         "userId", "placeId").distinct().join(known, ["userId", "placeId"], "left_anti")
-    diners = new.select("userId").distinct()
-    named = recommend(past, latest_users, place_cuisines, diners, n=n, unvisited=True).select("userId", "placeId").distinct()
-    both = new.withColumn("_new", F.lit(1)).join(named.withColumn("_named", F.lit(1)), ["userId", "placeId"], "full")
-    return both.groupBy("userId").agg(F.count("_new").alias("newPlaces"), F.count("_named").alias("recommended"),
-                                      F.count(F.col("_new") + F.col("_named")).alias("hits"))
+    # The new places travel with the diner, so the recommended ones are compared where they are listed.
+    diners = new.groupBy("userId").agg(F.collect_set("placeId").alias("_new"))
+    lists = recommendation_lists(past, latest_users, place_cuisines, diners, n, unvisited=True)
+    named = F.array_distinct(F.flatten(F.transform("lists", lambda c: c["rows"]["placeId"])))
+    found = lists.select("userId", F.size(named).alias("recommended"), F.size(F.array_intersect(named, "_new")).alias("hits"))
+    return diners.join(found, "userId", "left").select(
+        "userId", F.size("_new").cast("long").alias("newPlaces"),
+        *(F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("recommended", "hits")))
 
 
 # Reference SQL (DuckDB).
