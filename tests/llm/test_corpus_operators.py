@@ -332,3 +332,17 @@ def test_neighbours_reach_the_recall_and_leave_odd_vectors_out(spark):
     few = ann.nearest_neighbours(table.where("vec_id < 3"), asks, k=10).collect()
     assert [(r.query_id, r["rank"]) for r in few] == [(0, 1), (0, 2)]
     assert ann.nearest_neighbours(table.where("vec_id < 0"), asks).count() == 0
+
+
+def test_topics_are_learned_from_all_different_texts(spark, monkeypatch):
+    learned = []
+
+    class Counting(mixing.KMeans):
+        def fit(self, dataset, params=None):
+            learned.append(dataset.count())
+            return super().fit(dataset, params)
+
+    monkeypatch.setattr(mixing, "KMeans", Counting)
+    docs = spark.range(24_000).selectExpr("id doc_id", "concat('word', id % 12000, ' sea') text")
+    mixing.add_topic(docs, topics=2)
+    assert learned == [12_000]
