@@ -109,6 +109,30 @@ def test_rating_model_uses_no_feed_labels(spark, land):
     assert out.where("predicted < 0 or predicted > 2").count() == 0
 
 
+def test_rating_model_reads_visits_once_and_learns_from_attributes(spark):
+    # Made-up diners: smokers rate 2, all others 0.
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            read.add(len(part))
+            yield part
+
+    schema = "userId string, placeId string, restRating int, visitDate string, salesAmount double"
+    visits = spark.createDataFrame([(f"u{i % 20}", f"p{i % 7}", 2 * (i % 2), f"day {i}", 1.0) for i in range(400)],
+                                   schema).mapInPandas(counted, schema)
+    users = spark.createDataFrame([(f"u{i}", "yes" if i % 2 else "no") for i in range(20)], "userId string, smoker string")
+    users = users.select("userId", *("smoker" if c == "smoker" else F.lit("same").alias(c)
+                                     for c in learn.PROFILE_CATEGORIES))
+    cuisines = spark.createDataFrame([(f"p{i}", "Thai") for i in range(7)], "placeId string, cuisines string")
+    feed = spark.createDataFrame([(1, "u1", "p1", 0), (2, "u2", "p1", 2), (3, "new", "new", 1)],
+                                 "receipt_no long, userId string, placeId string, restRating int")
+    found = {r["receipt_no"]: r["predicted"]
+             for r in learn.rating_prediction_model(visits, users, cuisines, feed).collect()}
+    assert read.value == 400
+    assert found[1] > 1.8 and found[2] < 0.2 and 0 <= found[3] <= 2
+
+
 def test_collaborative_recommendations_skip_visited(spark, land):
     recs = learn.collaborative_place_recommendations(land.visits(), land.place_cuisines(), k=5)
     visited = land.visits().select("userId", "placeId").distinct()
