@@ -346,3 +346,25 @@ def test_topics_are_learned_from_all_different_texts(spark, monkeypatch):
     docs = spark.range(24_000).selectExpr("id doc_id", "concat('word', id % 12000, ' sea') text")
     mixing.add_topic(docs, topics=2)
     assert learned == [12_000]
+
+
+def test_few_cells_are_raked_without_a_job_per_sweep_and_as_many_cells_are(spark, monkeypatch):
+    rng = random.Random(3)
+    cells = spark.createDataFrame(
+        [(f"s{i}" if i else None, f"l{j}" if j else None, k or None, int(10 ** rng.uniform(0, 6)))
+         for i in range(6) for j in range(3) for k in range(5) if rng.random() < 0.7],
+        "source string, lang string, topic int, tokens long")
+    half = 0.5 * sum(r.tokens for r in cells.collect())
+    staged = []
+    write = mixing.stage
+    monkeypatch.setattr(mixing, "stage", lambda df, name: staged.append(name) or write(df, name))
+
+    def weights(budget):
+        return {(r.source, r.lang, r.topic): r.weight for r in mixing.rake(cells, budget=budget, tolerance=0.1).collect()}
+
+    few = [weights(budget) for budget in (None, half)]
+    assert "raking" not in staged
+    monkeypatch.setattr(mixing, "CELLS_IN_MEMORY", 0)
+    for budget, found in zip((None, half), few):
+        assert weights(budget) == pytest.approx(found, rel=1e-6)
+    assert "raking" in staged
