@@ -368,3 +368,10 @@ def test_few_cells_are_raked_without_a_job_per_sweep_and_as_many_cells_are(spark
     for budget, found in zip((None, half), few):
         assert weights(budget) == pytest.approx(found, rel=1e-6)
     assert "raking" in staged
+
+
+def test_tokens_are_counted_between_any_white_space(spark):
+    texts = [None, "", " \n\t ", "one", "\n two\r\n words\t", " a  b\u00a0c \x0b d "]
+    table = spark.createDataFrame([(i, text) for i, text in enumerate(texts)], "doc_id long, text string")
+    found = mixing.count_tokens(table).orderBy("doc_id").collect()
+    assert [r.n_tokens for r in found] == [0, 0, 0, 1, 2, 3]
