@@ -110,6 +110,35 @@ def test_a_report_on_one_diner_reads_only_that_folder(spark, scratch):
     assert tables.read_key_folder(spark, base, tables.VISITS_SCHEMA, "userId", "U99").count() == 0
 
 
+def test_a_folder_per_key_costs_one_file_and_no_listing_task_of_its_own(spark, scratch):
+    rows = ingest.visits(diners(spark, *(diner(f"U{i}", [visit()] * 3) for i in range(40))))
+    tables.write_key_folders(rows, f"{scratch}/visits", "userId")
+    assert {len(os.listdir(f"{scratch}/visits/userId=U{i}")) for i in range(40)} == {1}
+    assert os.path.exists(f"{scratch}/visits/_SUCCESS")
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("listing", "lists the folders")
+    tables.read_visits(spark, f"{scratch}/visits")
+    stages = [s for j in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(j).stageIds]
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert stages and all(tracker.getStageInfo(s).numTasks <= most < 40 for s in stages)
+
+
+def test_a_report_with_a_folder_per_key_costs_one_file_each(spark, scratch):
+    # Made-up rows; NULL fields are left out, and each file keeps the order asked for.
+    rows = spark.createDataFrame([("a/b", 2, None), ("a/b", 1, "é"), (None, 3, "x"), ("", 4, "y")], "k string, n int, t string")
+    for _ in range(2):
+        tables.write_partitioned_sorted(rows, f"{scratch}/out", "k", [F.col("n")])
+    found = {}
+    for folder in ("k=a%2Fb", "k=__HIVE_DEFAULT_PARTITION__"):
+        files = os.listdir(f"{scratch}/out/{folder}")
+        assert len(files) == 1
+        with open(f"{scratch}/out/{folder}/{files[0]}", encoding="utf-8") as f:
+            found[folder] = f.read().splitlines()
+    assert found["k=a%2Fb"] == ['{"n":1,"t":"é"}', '{"n":2}']
+    assert sorted(found["k=__HIVE_DEFAULT_PARTITION__"]) == ['{"n":3,"t":"x"}', '{"n":4,"t":"y"}']
+
+
 def test_a_busy_key_is_split_over_files(spark, scratch):
     rows = ingest.visits(diners(spark, *(diner(u, [visit()] * 5) for u in ["U1", None] * 20 + ["U2"]))).repartition(8)
     tables.write_key_folders(rows, f"{scratch}/visits", "userId", key_rows=30)
