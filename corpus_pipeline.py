@@ -51,8 +51,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A sample with tempered shares of sources, languages and topics."""
     given = [c for c in docs.columns if c.lower() == "topic"]
-    wide = mixing.count_tokens(mixing.add_topic(docs.select(
-        F.struct("*").alias("row"), "doc_id", "text", "source", "lang", *given))).drop("text")
+    wide = mixing.add_topic(mixing.count_tokens(docs.select(
+        F.struct("*").alias("row"), "doc_id", "text", "source", "lang", *given)), keep_text=False)
     return mixing.draw_mixture(wide).where("drawn").select("row.*")
 
 

@@ -348,6 +348,21 @@ def test_topics_are_learned_from_all_different_texts(spark, monkeypatch):
     assert learned == [12_000]
 
 
+def test_each_text_is_hashed_once_for_its_topic(spark):
+    hashed = spark.sparkContext.accumulator(0)
+
+    def counted(text):
+        hashed.add(1)
+        return text
+
+    # Made-up texts; reading a text counts as a step towards its hash.
+    docs = spark.range(300).selectExpr("id doc_id", "concat('word', id, ' sea') raw").repartition(2)
+    docs = docs.select("doc_id", F.udf(counted, "string").asNondeterministic()("raw").alias("text"))
+    found = mixing.add_topic(docs, topics=2, keep_text=False)
+    assert found.columns == ["doc_id", "topic"] and found.where("topic IS NOT NULL").count() == 300
+    assert hashed.value == 300
+
+
 def test_few_cells_are_raked_without_a_job_per_sweep_and_as_many_cells_are(spark, monkeypatch):
     rng = random.Random(3)
     cells = spark.createDataFrame(
