@@ -225,6 +225,14 @@ def test_pieces_equal_the_library_and_decode_to_the_text(docs, empty):
     assert pieces.encode_pieces(empty, model).count() == 0
 
 
+def test_pieces_are_decoded_from_arrays():
+    model = pieces.PieceModel.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    text = "Two words, é and \U0001f600"
+    ids = np.frombuffer(model.encode([text])[0], "<i4")
+    assert model.decode(ids) == model.decode(ids.tolist()) == text
+    assert model.decode(ids[:0]) == model.decode(None) == ""
+
+
 def test_unigram_pieces_take_the_best_sum_of_scores():
     table = {"▁": -2.0, "a": -3.0, "b": -3.0, "ab": -3.5, "▁a": -3.0, "ba": -7.0, "bab": -8.0}
     model = pieces.PieceModel(list(table), np.array(list(table.values())), np.arange(1, 8), {}, 0, False, True)
